@@ -1,0 +1,51 @@
+"""Compare a Spark result with a DuckDB query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+
+def duck(base: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for path in glob.glob(f"{base}/*.parquet"):
+        name = os.path.basename(path)[:-len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return float(f"{v:.10g}")
+    if isinstance(v, decimal.Decimal):
+        return float(f"{float(v):.12g}")
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def as_multiset(rows):
+    return Counter(tuple(_norm(v) for v in r) for r in rows)
+
+
+def assert_same(spark_df, base: str, sql: str, float_cols: tuple = ()):
+    cols, expected = duck(base, sql)
+    got = spark_df.collect()
+    assert list(spark_df.columns) == cols, (spark_df.columns, cols)
+    e, g = as_multiset(expected), as_multiset([tuple(r) for r in got])
+    if e != g:
+        missing = list((e - g).items())[:5]
+        extra = list((g - e).items())[:5]
+        raise AssertionError(f"{len(got)} rows vs {len(expected)} expected; "
+                             f"missing {missing}; extra {extra}")

@@ -1,0 +1,38 @@
+"""Sales models against DuckDB queries of the same definitions."""
+
+from pathlib import Path
+
+import pytest
+
+import vetted.plans as plans_pkg
+from vetted.plans import sales
+from tests.oracle import assert_same
+
+SQL_DIR = Path(plans_pkg.__file__).parent
+
+CASES = [
+    ("latest_order_versions", sales.latest_order_versions),
+    ("orders_enriched_view", sales.orders_enriched_view),
+    ("daily_sales", sales.daily_sales),
+    ("monthly_revenue_by_tier", sales.monthly_revenue_by_tier),
+    ("active_buyers_monthly", sales.active_buyers_monthly),
+    ("average_order_value", sales.average_order_value),
+    ("order_value_extremes", sales.order_value_extremes),
+    ("revenue_per_customer", sales.revenue_per_customer),
+    ("last_order_time_per_customer", sales.last_order_time_per_customer),
+    ("refund_flag_by_customer", sales.refund_flag_by_customer),
+    ("segment_revenue", sales.segment_revenue),
+    ("semantic_measure_query", sales.semantic_measure_query),
+    ("top_channel_per_region", sales.top_channel_per_region),
+    ("fiscal_quarter_revenue", sales.fiscal_quarter_revenue),
+    ("revenue_by_account_channel", sales.revenue_by_account_channel),
+]
+
+
+@pytest.mark.parametrize("name,fn", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_sql(spark, name, fn, scale):
+    from tests.conftest import data_dir
+    base = f"{data_dir()}/{scale}"
+    sql = (SQL_DIR / f"{name}.sql").read_text()
+    assert_same(fn(spark, base), base, sql)
