@@ -1,0 +1,35 @@
+"""Each model with a reference query beside its code matches DuckDB on the same tables."""
+
+from pathlib import Path
+
+import pytest
+
+import vetted.plans as plans_pkg
+from vetted.plans import quality, sales
+from tests.conftest import data_dir
+from tests.oracle import assert_same
+
+SQL_DIR = Path(plans_pkg.__file__).parent
+MODULES = [sales, quality]
+
+
+def _cases():
+    out = []
+    for f in sorted(SQL_DIR.glob("*.sql")):
+        for m in MODULES:
+            fn = getattr(m, f.stem, None)
+            if fn is not None:
+                out.append((f.stem, fn))
+                break
+    return out
+
+
+CASES = _cases()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,fn", CASES, ids=[c[0] for c in CASES])
+def test_matches_sql(spark, name, fn, scale):
+    base = f"{data_dir()}/{scale}"
+    sql = (SQL_DIR / f"{name}.sql").read_text()
+    assert_same(fn(spark, base), base, sql)
