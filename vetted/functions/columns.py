@@ -62,13 +62,17 @@ def to_money(col) -> Column:
     return _c(col).cast(MONEY)
 
 
-def decimal_ratio(num, den, scale: int = 4, precision: int = 10) -> Column:
+def decimal_ratio(num, den, scale: int = 4, precision: int = 10,
+                  operand_type: str = "decimal(20,0)") -> Column:
     """Divide as decimals after aggregation and round half up.
 
-    A zero or NULL denominator gives NULL instead of an error.
+    Operands are cast to ``operand_type`` (whole counts by default; pass the
+    money type for amounts).  Narrow operands keep many exact places in the
+    quotient, so the final half-up rounding is not distorted by an earlier
+    rounding step.  A zero or NULL denominator gives NULL instead of an error.
     """
-    n = _c(num).cast(DecimalType(38, 6))
-    d = _c(den).cast(DecimalType(38, 6))
+    n = _c(num).cast(operand_type)
+    d = _c(den).cast(operand_type)
     return F.round(F.try_divide(n, d), scale).cast(DecimalType(precision, scale))
 
 

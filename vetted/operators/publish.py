@@ -69,13 +69,16 @@ def published_name(name: str, env: str) -> tuple[str, str]:
 
 
 def publish_audited(df: DataFrame, name: str, audits: Sequence[Audit], workspace: str,
-                    env: str = "prod") -> tuple[bool, DataFrame, DataFrame]:
+                    env: str = "prod", blocking: Sequence[str] | None = None
+                    ) -> tuple[bool, DataFrame, DataFrame]:
     """Write a candidate table, audit it, and repoint ``name`` only if all pass.
 
     Returns ``(passed, report, published)`` where ``report`` has one
     ``(audit, violations, passed)`` row per audit and ``published`` is what
     the published name shows after the run (the candidate on success, the
-    previous version on failure; empty on a failed first run).
+    previous version on failure; empty on a failed first run).  ``blocking``
+    names the audits that block publication (all of them by default); the
+    others are reported only.
     """
     spark = df.sparkSession
     db, table = published_name(name, env)
@@ -84,7 +87,7 @@ def publish_audited(df: DataFrame, name: str, audits: Sequence[Audit], workspace
     candidate = spark.read.parquet(candidate_path)
     report = run_audits(candidate, audits).cache()
     rows = report.collect()
-    passed = all(r["passed"] for r in rows)
+    passed = all(r["passed"] for r in rows if blocking is None or r["audit"] in blocking)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{workspace.rstrip('/')}/{db}.db'")
     if passed:
         spark.sql(f"CREATE OR REPLACE VIEW {db}.{table} AS "

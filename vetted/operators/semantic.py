@@ -198,11 +198,21 @@ def semantic_query(model: SemanticModel, measures: Sequence[str],
     out = None
     if plain:
         out = keyed.groupBy(*names).agg(*[m.aggregate().alias(m.name) for m in plain])
+    # Stock measures sharing a time dimension, grain and entity share one pass.
+    by_signature: dict = {}
     for m in stocks:
-        s = stock_aggregate(keyed, m, names)
-        out = s if out is None else out.join(s, [out[n].eqNullSafe(s[n]) for n in names], "full") \
-            .select(*[F.coalesce(out[n], s[n]).alias(n) for n in names],
-                    *[c for c in out.columns if c not in names], m.name)
+        sig = (m.time_dimension, m.period_grain, m.entity, m.entity_order)
+        by_signature.setdefault(sig, []).append(m)
+    for group_measures in by_signature.values():
+        s = stock_aggregate(keyed, group_measures, names)
+        if out is None:
+            out = s
+        else:
+            cond = [out[n].eqNullSafe(s[n]) for n in names]
+            out = out.join(s, cond, "full").select(
+                *[F.coalesce(out[n], s[n]).alias(n) for n in names],
+                *[out[c] for c in out.columns if c not in names],
+                *[s[m.name] for m in group_measures])
     cols = [F.col(n) for n in names]
     for m in wanted:
         if m.behaviour == "ratio":
@@ -212,15 +222,16 @@ def semantic_query(model: SemanticModel, measures: Sequence[str],
     return out.select(*cols)
 
 
-def stock_aggregate(df: DataFrame, m: Measure, group: Sequence[str]) -> DataFrame:
-    """A point-in-time measure per group.
+def stock_aggregate(df: DataFrame, measures: Sequence[Measure], group: Sequence[str]) -> DataFrame:
+    """Point-in-time measures per group (all of one time dimension, grain and entity).
 
     Within each output bucket, the last ``period_grain`` period with data is
     found across all groups (so groups add up to the total); in that period
     each entity's last row is taken (map-side reduced, so a hot entity never
-    lands whole in one task), and the measure aggregates those rows.
+    lands whole in one task), and the measures aggregate those rows.
     Nothing is carried forward.
     """
+    m = measures[0]
     period = time_bucket(F.col(m.time_dimension), m.period_grain)
     time_keys = [g for g in group if g in ("hour", "day", "week", "month", "quarter", "year")]
     d = df.withColumn("_period", period)
@@ -232,5 +243,5 @@ def stock_aggregate(df: DataFrame, m: Measure, group: Sequence[str]) -> DataFram
     d = d.join(last, time_keys, "inner").where(F.col("_period") == F.col("_last"))
     order = list(m.entity_order) or [desc(m.time_dimension)]
     d = first_per_key(d, [*time_keys, *m.entity], order)
-    flat = Measure(m.name, m.type, m.expr, m.filters)
-    return d.groupBy(*group).agg(flat.aggregate().alias(m.name))
+    flats = [Measure(x.name, x.type, x.expr, x.filters) for x in measures]
+    return d.groupBy(*group).agg(*[f.aggregate().alias(f.name) for f in flats])
