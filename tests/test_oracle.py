@@ -5,12 +5,14 @@ from pathlib import Path
 import pytest
 
 import vetted.plans as plans_pkg
-from vetted.plans import accounts, installs, operations, quality, sales, subscriptions
+from vetted.plans import (
+    accounts, installs, operations, profiling, quality, sales, subscriptions,
+)
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
 SQL_DIR = Path(plans_pkg.__file__).parent
-MODULES = [sales, quality, subscriptions, installs, operations, accounts]
+MODULES = [sales, quality, subscriptions, installs, operations, accounts, profiling]
 
 
 def _cases():
