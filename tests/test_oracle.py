@@ -6,14 +6,14 @@ import pytest
 
 import vetted.plans as plans_pkg
 from vetted.plans import (
-    accounts, installs, operations, profiling, quality, sales, scoring, subscriptions,
+    accounts, facts, installs, operations, profiling, quality, sales, scoring, subscriptions,
 )
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
 SQL_DIR = Path(plans_pkg.__file__).parent
 MODULES = [sales, quality, subscriptions, installs, operations, accounts, profiling,
-           scoring]
+           scoring, facts]
 
 
 def _cases():
