@@ -6,15 +6,15 @@ import pytest
 
 import vetted.plans as plans_pkg
 from vetted.plans import (
-    accounts, facts, history, installs, operations, profiling, quality, sales, scoring,
-    subscriptions,
+    accounts, facts, history, installs, operations, profiling, quality, review, sales,
+    scoring, subscriptions,
 )
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
 SQL_DIR = Path(plans_pkg.__file__).parent
 MODULES = [sales, quality, subscriptions, installs, operations, accounts, profiling,
-           scoring, facts, history]
+           scoring, facts, history, review]
 
 
 def _cases():

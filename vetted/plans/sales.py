@@ -93,9 +93,12 @@ def daily_sales_audits() -> list[A.Audit]:
             A.number_of_rows("has_rows", 1)]
 
 
-def daily_sales_model(spark: SparkSession, base: str) -> DataFrame:
-    """The daily sales result as a lazy plan (no tables written)."""
-    cur = orders(spark, base)
+def daily_sales_model(spark: SparkSession, base: str, cur: DataFrame | None = None) -> DataFrame:
+    """The daily sales result as a lazy plan (no tables written).
+
+    ``cur`` replaces the current orders (a changed model or a test input).
+    """
+    cur = orders(spark, base) if cur is None else cur
     return daily_sales_frame(enrich_orders(cur, customer_attributes(spark, base),
                                            product_categories(spark, base)))
 
