@@ -79,40 +79,41 @@ def scd2_by_column(feed: DataFrame, entity: str, ts: str, tracked: Sequence[str]
                     F.col("_next_ts").alias("valid_to"))
 
 
-def _replay_group(tracked: Sequence[str]):
-    """Per-entity state machine applying rows in order to the open version."""
-    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_order", "valid_from"], kind="mergesort")
-        open_rows = pdf[pdf["_is_open"]]
-        state = None
-        if len(open_rows):
-            r = open_rows.iloc[0]
-            state = ([r[c] for c in tracked], r["valid_from"])
-        closed = []
-        for r in pdf[~pdf["_is_open"]].itertuples(index=False):
-            vals = [getattr(r, c) for c in tracked]
-            if state is None:
-                state = (vals, r.valid_from)
-                continue
-            if r.valid_from <= state[1]:
-                continue  # a late change: not after the open version's start
-            if any(not _same(a, b) for a, b in zip(vals, state[0])):
-                closed.append((*state[0], state[1], r.valid_from))
-                state = (vals, r.valid_from)
-        key = pdf.iloc[0][pdf.columns[0]]
-        rows = [(key, *c) for c in closed]
-        if state is not None:
-            rows.append((key, *state[0], state[1], None))
-        return pd.DataFrame(rows, columns=[pdf.columns[0], *tracked, "valid_from", "valid_to"])
-    return apply
-
-
-def _same(a, b) -> bool:
-    na, nb = a is None or (isinstance(a, float) and pd.isna(a)), \
-        b is None or (isinstance(b, float) and pd.isna(b))
-    if na or nb:
-        return na and nb
-    return a == b
+def _replay_partitions(entity: str, tracked: Sequence[str]):
+    """Scan rows sorted by (entity, _order, valid_from) and run each entity's state machine.
+
+    The open version of an entity (``_is_open``) sorts first.  State is kept
+    across Arrow batches of the partition, so an entity may span batches.
+    """
+    out_cols = [entity, *tracked, "valid_from", "valid_to"]
+
+    def run(batches):
+        key, state = None, None
+        for pdf in batches:
+            rows = []
+            for r in pdf.itertuples(index=False):
+                k = getattr(r, entity)
+                if k != key:
+                    if key is not None and state is not None:
+                        rows.append((key, *state[0], state[1], None))
+                    key, state = k, None
+                vals = tuple(None if _null(getattr(r, c)) else getattr(r, c) for c in tracked)
+                if state is None:
+                    state = (vals, r.valid_from)
+                elif r.valid_from <= state[1]:
+                    continue  # a late change: not after the open version's start
+                elif vals != state[0]:
+                    rows.append((key, *state[0], state[1], r.valid_from))
+                    state = (vals, r.valid_from)
+            if rows:
+                yield pd.DataFrame(rows, columns=out_cols)
+        if key is not None and state is not None:
+            yield pd.DataFrame([(key, *state[0], state[1], None)], columns=out_cols)
+    return run
+
+
+def _null(v) -> bool:
+    return v is None or v is pd.NaT or (isinstance(v, float) and pd.isna(v))
 
 
 def replay_by_column(open_versions: DataFrame, rows: DataFrame, entity: str,
@@ -121,16 +122,17 @@ def replay_by_column(open_versions: DataFrame, rows: DataFrame, entity: str,
 
     ``open_versions``: (entity, tracked..., valid_from) - at most one per entity.
     ``rows``: (entity, tracked..., valid_from, _order) where ``_order`` is the
-    batch position; inside a batch rows go by ``valid_from``.  Returns
-    the versions closed by these rows and the new open versions.  Only
-    entities present in ``rows`` are touched; each group holds one entity's
-    rows of the batches being applied.
+    batch position; inside a batch rows go by ``valid_from``.  Returns the
+    versions closed by these rows and the new open versions of the entities
+    they touch.  Rows are hash-partitioned by entity and sorted, then one
+    pass per partition runs the state machine (a small per-row helper); an
+    entity only brings the rows of the batches being applied.
     """
     cols = [entity, *tracked, "valid_from"]
-    o = open_versions.select(*cols, F.lit(-1).cast("bigint").alias("_order"),
-                             F.lit(True).alias("_is_open"))
     touched = rows.select(entity).distinct()
-    o = o.join(touched, entity, "left_semi")
-    r = rows.select(*cols, F.col("_order").cast("bigint"), F.lit(False).alias("_is_open"))
+    o = open_versions.join(touched, entity, "left_semi").select(
+        *cols, F.lit(-1).cast("bigint").alias("_order"))
+    r = rows.select(*cols, F.col("_order").cast("bigint"))
     both = o.unionByName(r)
-    return both.groupBy(entity).applyInPandas(_replay_group(tracked), schema)
+    ordered = both.repartition(entity).sortWithinPartitions(entity, "_order", "valid_from")
+    return ordered.mapInPandas(_replay_partitions(entity, tracked), schema)

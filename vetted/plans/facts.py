@@ -4,6 +4,7 @@ orders table kept by upserts; and the audit reconciling them with daily sales.""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +89,17 @@ def backfill_by_interval(spark: SparkSession, base: str, workspace: str | None =
         table.register_run(r["run_path"], r["interval_start"].isoformat(),
                            r["interval_end"].isoformat())
     lo, hi = source_day_bounds(spark, base)
-    run_intervals(table, log, facts_for(spark, base), month_intervals(lo, hi), stop_after)
+    # The run stages the source facts once (a lineage cut in the shared
+    # folder), clustered by day; every interval then reads only its slice.
+    staged = f"{ws}/_staged/{uuid.uuid4().hex[:8]}"
+    (order_facts(orders(spark, base)).repartitionByRange("fact_date")
+     .sortWithinPartitions("fact_date").write.parquet(staged))
+    facts = spark.read.parquet(staged)
+
+    def compute(start, end) -> DataFrame:
+        return facts.where(range_filter(F.col("fact_date"), start, end))
+
+    run_intervals(table, log, compute, month_intervals(lo, hi), stop_after)
     return table.read().select(*FACT_COLUMNS)
 
 

@@ -85,8 +85,12 @@ def customer_history_replay(spark: SparkSession, base: str, workspace: str | Non
     """
     ws = workspace or new_workspace(spark, "replay")
     log = ReplayLog(spark, ws)
-    rows = replay_rows(raw(spark, base, "customer_updates")).withColumnRenamed(
-        "updated_at", "valid_from")
+    # Stage the deduplicated feed once per run, clustered by batch so each
+    # step's range filter skips the other row groups.
+    staged = f"{ws}/staged-{uuid.uuid4().hex[:8]}"
+    (replay_rows(raw(spark, base, "customer_updates")).withColumnRenamed("updated_at", "valid_from")
+     .repartitionByRange("batch_date").sortWithinPartitions("batch_date").write.parquet(staged))
+    rows = spark.read.parquet(staged)
     days = [r[0] for r in rows.select("batch_date").distinct().orderBy("batch_date").collect()]
     entries = log.entries()
     done_until = entries[-1]["last_batch"] if entries else None
