@@ -34,6 +34,24 @@ def entity_join(left: DataFrame, right: DataFrame, on, how: str = "left") -> Dat
     return left.join(right, on, how)
 
 
+def semantic_join(fact: DataFrame, bridge: DataFrame, key: str, dimensions: list[str],
+                  measures: dict[str, Column], pre_aggregate: dict[str, Column] | None = None
+                  ) -> DataFrame:
+    """Slice fact measures by a many-to-many dimension without counting a row twice.
+
+    The bridge is reduced to distinct (key, dimensions) first, so a fact row
+    meets each dimension value once however many bridge rows repeat it; fact
+    rows without a bridge match fall in the NULL group.  ``pre_aggregate``
+    reduces the fact to one row per key before the join (additive measures
+    only), which keeps the join small when a key holds many fact rows.
+    """
+    b = bridge.select(key, *dimensions).where(F.col(key).isNotNull()).distinct()
+    f = fact.groupBy(key).agg(*[v.alias(k) for k, v in pre_aggregate.items()]) \
+        if pre_aggregate else fact
+    return f.join(b, key, "left").groupBy(*dimensions).agg(
+        *[v.alias(k) for k, v in measures.items()])
+
+
 def disjoint_bands(bands: DataFrame, lo: str = "lo", hi: str = "hi",
                    prefer: list[Column] | None = None) -> DataFrame:
     """Resolve possibly overlapping ``[lo, hi)`` bands into disjoint intervals.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vetted.functions.columns import MONEY, clean_code, month_start, order_day
 from vetted.operators import audits as A
-from vetted.operators.joins import entity_join, lookup_join
+from vetted.operators.joins import entity_join, lookup_join, semantic_join
 from vetted.operators.publish import materialize_full, publish_audited
 from vetted.operators.semantic import (
     Measure, SemanticModel, measure_count, measure_count_distinct, measure_sum,
@@ -294,12 +294,8 @@ def revenue_by_account_channel(spark: SparkSession, base: str) -> DataFrame:
     order meets each of its customer's channels exactly once; orders are
     reduced to one row per customer first, so the join stays small.
     """
-    cur = orders(spark, base)
-    per_customer = cur.groupBy("customer_id").agg(F.sum("amount").alias("revenue"),
-                                                  F.count(F.lit(1)).alias("orders"))
-    bridge = (raw(spark, base, "accounts").where(F.col("customer_id").isNotNull())
-              .select("customer_id", clean_code("channel").alias("channel")).distinct())
-    joined = per_customer.join(bridge, "customer_id", "left")
-    return (joined.groupBy("channel")
-            .agg(F.sum("revenue").cast(MONEY).alias("revenue"),
-                 F.sum("orders").alias("orders")))
+    bridge = raw(spark, base, "accounts").select("customer_id", clean_code("channel").alias("channel"))
+    return semantic_join(
+        orders(spark, base), bridge, "customer_id", ["channel"],
+        measures={"revenue": F.sum("revenue").cast(MONEY), "orders": F.sum("orders")},
+        pre_aggregate={"revenue": F.sum("amount"), "orders": F.count(F.lit(1))})
