@@ -4,6 +4,7 @@ orders table kept by upserts; and the audit reconciling them with daily sales.""
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,8 @@ def facts_for(spark: SparkSession, base: str):
 
 
 def fact_table(spark: SparkSession, workspace: str, name: str = "daily_order_facts") -> PartitionedTable:
-    db = "facts_" + workspace.rstrip("/").rsplit("-", 1)[-1]
+    # One catalog database per workspace, named from a digest of its path.
+    db = "facts_" + hashlib.sha1(workspace.encode()).hexdigest()[:12]
     return PartitionedTable(spark, f"{db}.{name}", f"{workspace}/{name}", FACT_SCHEMA,
                             "fact_date").create()
 
