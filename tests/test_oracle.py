@@ -6,15 +6,16 @@ import pytest
 
 import vetted.plans as plans_pkg
 from vetted.plans import (
-    accounts, facts, gateway, history, installs, operations, profiling, quality, review,
-    rules, sales, scoring, seeds, subscriptions, warehouse,
+    accounts, facts, gateway, history, installs, operations, orderbook, profiling, quality,
+    review, rules, sales, scoring, seeds, subscriptions, warehouse,
 )
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
 SQL_DIR = Path(plans_pkg.__file__).parent
 MODULES = [sales, quality, subscriptions, installs, operations, accounts, profiling,
-           scoring, facts, history, review, rules, seeds, warehouse, gateway]
+           scoring, facts, history, review, rules, seeds, warehouse, gateway,
+           orderbook]
 
 
 def _cases():

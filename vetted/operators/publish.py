@@ -28,7 +28,8 @@ def new_version_path(table_root: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "overwrite") -> str:
+                mode: str = "errorifexists") -> str:
+    """Write Parquet to ``path``; by default the path must not exist yet."""
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vetted.functions.columns import clean_code, hash_key, padded_key
 from vetted.operators import audits as A
 from vetted.operators.dedup import asc, first_per_key
-from vetted.operators.publish import write_table
+from vetted.operators.publish import new_version_path, write_table
 from vetted.plans.common import raw
 from vetted.plans.sales import AuditFailed
 from vetted.session import new_workspace
@@ -44,7 +44,8 @@ def account_dimension(spark: SparkSession, base: str, workspace: str | None = No
     """
     ws = workspace or new_workspace(spark, "accounts")
     keyed = account_keys(account_population(raw(spark, base, "accounts")))
-    write_table(keyed.where(F.col("reject_reason").isNotNull()), f"{ws}/quarantine/accounts")
+    write_table(keyed.where(F.col("reject_reason").isNotNull()),
+                new_version_path(f"{ws}/quarantine/accounts"))
     valid = keyed.where(F.col("reject_reason").isNull())
     counts = valid.groupBy("account_key").agg(F.count(F.lit(1)).alias("accounts"))
     chosen = first_per_key(valid.select("account_key", "account_id", "customer_id",
@@ -52,7 +53,7 @@ def account_dimension(spark: SparkSession, base: str, workspace: str | None = No
                            ["account_key"], [asc("opened_at"), asc("account_id")])
     dim = chosen.join(counts, "account_key").select(
         "account_key", "account_id", "customer_id", "channel", "opened_at", "accounts")
-    path = write_table(dim, f"{ws}/analytics/account_dimension")
+    path = write_table(dim, new_version_path(f"{ws}/analytics/account_dimension"))
     out = spark.read.parquet(path)
     report = A.run_audits(out, [A.not_null("key_not_null", ["account_key"]),
                                 A.unique_values("key_unique", "account_key")]).collect()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vetted.operators.dedup import asc, first_per_key
 from vetted.operators.history import replay_by_column, scd2_by_column, scd2_by_time
-from vetted.operators.publish import write_table
+from vetted.operators.publish import new_version_path, write_table
 from vetted.plans.common import raw
 from vetted.session import new_workspace
 
@@ -22,8 +22,9 @@ HISTORY_SCHEMA = ("customer_id bigint, customer_tier string, region string, "
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    write_table(df, path)
-    return spark.read.parquet(path)
+    """Write a new version of the table at ``path`` and read it back."""
+    version = write_table(df, new_version_path(path))
+    return spark.read.parquet(version)
 
 
 def customer_history_by_time(spark: SparkSession, base: str,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vetted.functions.columns import clean_code, decimal_ratio, day_of
 from vetted.operators import audits as A
-from vetted.operators.publish import publish_audited
+from vetted.operators.publish import new_version_path, publish_audited
 from vetted.plans.common import raw
 from vetted.plans.sales import AuditFailed
 from vetted.session import new_workspace
@@ -74,7 +74,7 @@ def install_daily_facts(spark: SparkSession, base: str, workspace: str | None =
                                                 install_audits(), ws, "prod",
                                                 blocking=block_on)
     failing = install_audits()[2].failing_rows(published)
-    failing.write.mode("overwrite").parquet(f"{ws}/audit_failures/successes_within_attempts")
+    failing.write.parquet(new_version_path(f"{ws}/audit_failures/successes_within_attempts"))
     if not passed:
         raise AuditFailed(f"install_daily_facts audits failed: {report.collect()}")
     return published

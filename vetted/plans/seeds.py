@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vetted.functions.columns import MONEY, clean_code, decimal_ratio, order_day
 from vetted.operators.dedup import desc, first_per_key
 from vetted.plans.common import customer_attributes, orders, raw
+from vetted.operators.publish import new_version_path
 from vetted.session import new_workspace
 from vetted.sources.seeds import SeedColumn, read_seed, write_seed_file
 
@@ -25,8 +26,9 @@ def seed_load(spark: SparkSession, base: str, file_name: str = REGION_TARGETS,
     ws = workspace or new_workspace(spark, "seeds")
     lines = (raw(spark, base, "seed_lines").where(F.col("file_name") == file_name)
              .dropDuplicates(["file_name", "line_no"]))
-    path = write_seed_file(lines, f"{ws}/seeds/{file_name}")
-    return read_seed(spark, path, REGION_TARGET_COLUMNS, f"{ws}/quarantine/{file_name}")
+    path = write_seed_file(lines, new_version_path(f"{ws}/seeds/{file_name}"))
+    return read_seed(spark, path, REGION_TARGET_COLUMNS,
+                     new_version_path(f"{ws}/quarantine/{file_name}"))
 
 
 def revenue_vs_target(spark: SparkSession, base: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetted.functions.columns import clean_code, order_day
-from vetted.operators.publish import materialize_managed, write_table
+from vetted.operators.publish import materialize_managed, new_version_path, write_table
 from vetted.plans.common import orders, raw
 from vetted.session import new_workspace
 
@@ -51,7 +51,7 @@ def sales_star_schema(spark: SparkSession, base: str, workspace: str | None = No
         "order_id", "customer_id", "product_id", date_key(order_day()).alias("date_key"),
         clean_code("channel").alias("channel"), clean_code("status").alias("status"),
         "quantity", "amount")
-    fact_path = write_table(fact, f"{ws}/fact_orders")
+    fact_path = write_table(fact, new_version_path(f"{ws}/fact_orders"))
     fact = spark.read.parquet(fact_path)
     customers = raw(spark, base, "raw_customers").dropDuplicates(["customer_id"])
     products = raw(spark, base, "raw_products").dropDuplicates(["product_id"])
@@ -65,13 +65,13 @@ def sales_star_schema(spark: SparkSession, base: str, workspace: str | None = No
             "dim_dates": (dates, "date_key"), "dim_channels": (channels, "channel")}
     report = None
     for name, (dim, key) in dims.items():
-        path = write_table(dim, f"{ws}/{name}")
+        path = write_table(dim, new_version_path(f"{ws}/{name}"))
         keys = spark.read.parquet(path).select(key)
         missing = (fact.where(F.col(key).isNotNull()).select(key).distinct()
                    .join(keys, key, "left_anti")
                    .agg(F.lit(name).alias("dimension"), F.count(F.lit(1)).alias("missing_keys")))
         report = missing if report is None else report.unionByName(missing)
-    write_table(report, f"{ws}/missing_dimension_keys")
+    write_table(report, new_version_path(f"{ws}/missing_dimension_keys"))
     return fact
 
 
@@ -108,6 +108,6 @@ def partitioned_order_write(spark: SparkSession, base: str, workspace: str | Non
         cur = cur.withMetadata(c, {"comment": text})
     laid_out = (cur.repartitionByRange(n, "order_month", "customer_id")
                 .sortWithinPartitions("order_month", "customer_id"))
-    path = f"{ws}/orders_by_month"
+    path = new_version_path(f"{ws}/orders_by_month")
     laid_out.write.partitionBy("order_month").parquet(path)
     return spark.read.parquet(path)

@@ -32,7 +32,7 @@ def write_seed_file(lines: DataFrame, path: str) -> str:
     A seed is a fixed-size lookup file, so a single task writes it.
     """
     (lines.select("line_no", "line").repartition(1).sortWithinPartitions("line_no")
-     .select("line").write.mode("overwrite").text(path))
+     .select("line").write.text(path))
     return path
 
 
@@ -64,5 +64,5 @@ def read_seed(spark: SparkSession, path: str, columns: list[SeedColumn],
     checked = parsed.select("line_no", "line", reason.alias("reason"), *typed)
     if quarantine_path:
         (checked.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
-         .write.mode("overwrite").parquet(quarantine_path))
+         .write.parquet(quarantine_path))
     return checked.where(F.col("reason").isNull()).select("line_no", *[c.name for c in columns])
