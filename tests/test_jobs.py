@@ -1,7 +1,5 @@
 """Jobs that write tables: publication, increments, resumption, seeds, streams and scoring."""
 
-import datetime as dt
-
 import duckdb
 import numpy as np
 import pandas as pd

@@ -1,4 +1,4 @@
-"""Each model with a reference query beside its code matches DuckDB on the same tables."""
+"""Each model with a SQL definition beside its code matches DuckDB over the same tables."""
 
 from pathlib import Path
 
@@ -10,7 +10,7 @@ from vetted.plans import (
     review, rules, sales, scoring, seeds, subscriptions, warehouse,
 )
 from tests.conftest import data_dir
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 SQL_DIR = Path(plans_pkg.__file__).parent
 MODULES = [sales, quality, subscriptions, installs, operations, accounts, profiling,

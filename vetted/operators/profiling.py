@@ -183,48 +183,65 @@ def key_kind(dtype) -> str | None:
 def infer_join_keys(tables: dict[str, DataFrame], min_containment: float = 0.9) -> DataFrame:
     """Propose join keys: same-named columns of like type, confirmed by value containment.
 
-    For each ordered pair of tables sharing a column name, the distinct left
-    values are semi-joined with the distinct right values; the right side
-    must also be unique to serve as the parent.
+    Candidates are ordered pairs of tables sharing a column name with both
+    sides integer or both text.  All candidate columns of all tables are
+    unpivoted into one (table, column, value) set of distinct values, which
+    is joined with itself on (column, value) once: the join yields, for every
+    candidate at the same time, how many distinct left values the right side
+    contains.  The right side must also be unique to serve as the parent.
     """
-    cols = {}
+    owners: dict[tuple[str, str], list[str]] = {}
     for t, df in tables.items():
         for f in df.schema.fields:
             kind = key_kind(f.dataType)
             if kind:
-                cols.setdefault(f.name, []).append((t, kind))
-    distinct = {}
-
-    def values(t, c):
-        if (t, c) not in distinct:
-            distinct[(t, c)] = (tables[t].where(F.col(c).isNotNull())
-                                .groupBy(F.col(c).alias("_v")).agg(F.count(F.lit(1)).alias("_n")))
-        return distinct[(t, c)]
-
-    out = None
-    for c, owners in sorted(cols.items()):
-        for lt, lkind in owners:
-            for rt, rkind in owners:
-                if lt == rt or lkind != rkind:
-                    continue
-                lv, rv = values(lt, c), values(rt, c)
-                contained = lv.join(rv.select("_v"), "_v", "left_semi").agg(
-                    F.count(F.lit(1)).alias("contained"))
-                left_n = lv.agg(F.count(F.lit(1)).alias("left_distinct"))
-                right_unique = rv.agg(F.coalesce(F.max("_n") <= 1, F.lit(True)).alias("_ru"))
-                part = (left_n.withColumn("_one", F.lit(1))
-                        .join(contained.withColumn("_one", F.lit(1)), "_one")
-                        .join(right_unique.withColumn("_one", F.lit(1)), "_one")
-                        .select(F.lit(lt).alias("left_table"), F.lit(c).alias("left_column"),
-                                F.lit(rt).alias("right_table"), F.lit(c).alias("right_column"),
-                                "left_distinct", "contained", "_ru"))
-                out = part if out is None else out.unionByName(part)
-    containment = F.try_divide(F.col("contained").cast("double"), F.col("left_distinct").cast("double"))
-    return out.select("left_table", "left_column", "right_table", "right_column",
-                      F.col("left_distinct").cast("bigint"), F.col("contained").cast("bigint"),
+                owners.setdefault((f.name, kind), []).append(t)
+    shared = {k: ts for k, ts in owners.items() if len(ts) > 1}
+    spark = next(iter(tables.values())).sparkSession
+    cand_schema = "left_table string, left_column string, right_table string, kind string"
+    candidates = spark.createDataFrame(
+        [(lt, c, rt, kind) for (c, kind), ts in sorted(shared.items()) for lt in ts for rt in ts
+         if lt != rt], cand_schema)
+    parts = []
+    for t, df in tables.items():
+        cols = [(c, kind) for (c, kind), ts in shared.items() if t in ts]
+        if not cols:
+            continue
+        cells = F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column"), F.lit(kind).alias("kind"),
+                     F.col(c).cast("string").alias("value")) for c, kind in cols]))
+        parts.append(df.select(cells.alias("p")).select(F.lit(t).alias("table"), "p.*"))
+    cells = parts[0]
+    for p in parts[1:]:
+        cells = cells.unionByName(p)
+    values = (cells.where(F.col("value").isNotNull())
+              .groupBy("table", "column", "kind", "value").agg(F.count(F.lit(1)).alias("n")))
+    per_column = values.groupBy("table", "column", "kind").agg(
+        F.count(F.lit(1)).alias("distinct_values"), (F.max("n") <= 1).alias("unique"))
+    left = values.select(F.col("table").alias("left_table"), F.col("column").alias("left_column"),
+                         "kind", "value")
+    right = values.select(F.col("table").alias("right_table"), F.col("column").alias("left_column"),
+                          "kind", "value")
+    contained = (left.join(right, ["left_column", "kind", "value"])
+                 .where(F.col("left_table") != F.col("right_table"))
+                 .groupBy("left_table", "left_column", "right_table", "kind")
+                 .agg(F.count(F.lit(1)).alias("contained")))
+    ld = per_column.select(F.col("table").alias("left_table"), F.col("column").alias("left_column"),
+                           "kind", F.col("distinct_values").alias("left_distinct"))
+    ru = per_column.select(F.col("table").alias("right_table"), F.col("column").alias("left_column"),
+                           "kind", F.col("unique").alias("_ru"))
+    out = (candidates.join(ld, ["left_table", "left_column", "kind"], "left")
+           .join(contained, ["left_table", "left_column", "right_table", "kind"], "left")
+           .join(ru, ["right_table", "left_column", "kind"], "left"))
+    left_distinct = F.coalesce(F.col("left_distinct"), F.lit(0)).cast("bigint")
+    contained_n = F.coalesce(F.col("contained"), F.lit(0)).cast("bigint")
+    containment = F.try_divide(contained_n.cast("double"), left_distinct.cast("double"))
+    return out.select("left_table", "left_column", "right_table",
+                      F.col("left_column").alias("right_column"),
+                      left_distinct.alias("left_distinct"), contained_n.alias("contained"),
                       containment.alias("containment"),
-                      (F.coalesce(containment >= min_containment, F.lit(False)) & F.col("_ru"))
-                      .alias("proposed"))
+                      (F.coalesce(containment >= min_containment, F.lit(False))
+                       & F.coalesce(F.col("_ru"), F.lit(True))).alias("proposed"))
 
 
 def calibrate_thresholds(columns: dict[str, DataFrame], quantiles: Sequence[float],

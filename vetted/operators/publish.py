@@ -18,7 +18,6 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vetted.operators.audits import Audit, run_audits
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vetted.functions.columns import MONEY, clean_code, order_day
 from vetted.operators import audits as A
-from vetted.operators.dedup import ORDER_VERSION_ORDER, asc, desc, first_per_key
+from vetted.operators.dedup import ORDER_VERSION_ORDER, desc, first_per_key
 from vetted.operators.incremental import (
     IntervalLog, PartitionedTable, VersionedTable, apply_batches, month_intervals, range_filter,
     run_intervals,

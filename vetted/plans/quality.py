@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetted.functions.columns import MONEY, clean_code, day_of, order_day
+from vetted.functions.columns import clean_code, day_of, order_day
 from vetted.operators import audits as A
 from vetted.operators import checks as C
 from vetted.operators.dedup import asc, desc, first_per_key

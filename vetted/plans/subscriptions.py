@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetted.functions.columns import MONEY, clean_code, decimal_ratio, month_start
+from vetted.functions.columns import MONEY, clean_code, month_start
 from vetted.operators.dedup import desc, first_per_key
 from vetted.operators.semantic import Measure, SemanticModel, semantic_query
 from vetted.plans.common import raw
