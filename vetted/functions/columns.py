@@ -41,6 +41,29 @@ def day_of(ts) -> Column:
     return F.to_date(_c(ts))
 
 
+def micros_between(start, end) -> Column:
+    """Microseconds from ``start`` to ``end`` (wall-clock timestamps).
+
+    The difference of two ``timestamp_ntz`` values is a day-time interval
+    computed without any time zone; its parts are added up exactly.  (Spark's
+    ``timestamp_diff`` goes through the session time zone and is off by the
+    daylight-saving shift across a transition.)
+    """
+    iv = _c(end) - _c(start)
+    def part(unit):
+        return F.extract(F.lit(unit), iv).cast("bigint")
+    micros = (part("DAY") * 86_400_000_000 + part("HOUR") * 3_600_000_000 + part("MINUTE") * 60_000_000
+              + (F.extract(F.lit("SECOND"), iv) * 1_000_000).cast("bigint"))
+    return micros
+
+
+# The same computation in SQL text, for SQL models (``{a}`` and ``{b}`` are columns).
+MICROS_BETWEEN_SQL = ("(CAST(extract(DAY FROM ({b}) - ({a})) AS BIGINT) * 86400000000 "
+                      "+ CAST(extract(HOUR FROM ({b}) - ({a})) AS BIGINT) * 3600000000 "
+                      "+ CAST(extract(MINUTE FROM ({b}) - ({a})) AS BIGINT) * 60000000 "
+                      "+ CAST(extract(SECOND FROM ({b}) - ({a})) * 1000000 AS BIGINT))")
+
+
 def order_day(date_col="order_date", ts_col="order_ts") -> Column:
     """An order's day: its order date, or the day of its timestamp when missing."""
     return F.coalesce(_c(date_col), day_of(ts_col))
@@ -52,10 +75,17 @@ def month_start(day) -> Column:
 
 
 def time_bucket(col, grain: str) -> Column:
-    """Truncate a timestamp to a time grain; weeks start on Monday."""
+    """Truncate a wall-clock timestamp to a time grain; weeks start on Monday.
+
+    Day and coarser grains go through the calendar date, so the result never
+    depends on the session time zone.
+    """
     if grain not in GRAINS:
         raise ValueError(f"unknown grain {grain!r}; expected one of {GRAINS}")
-    return F.date_trunc(grain, _c(col)).cast("timestamp_ntz")
+    if grain == "hour":
+        return F.date_trunc("hour", _c(col)).cast("timestamp_ntz")
+    day = F.to_date(_c(col))
+    return (day if grain == "day" else F.trunc(day, grain)).cast("timestamp_ntz")
 
 
 def to_money(col) -> Column:

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from vetted.functions.columns import micros_between
 from pyspark.sql.types import (
     DateType, NumericType, TimestampNTZType, TimestampType,
 )
@@ -40,8 +41,11 @@ def desc(column: str, nulls_first: bool = False) -> SortKey:
 
 
 def _descending_value(col: Column, dtype) -> Column:
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return -F.unix_micros(col.cast("timestamp"))
+    if isinstance(dtype, TimestampNTZType):
+        # Wall-clock arithmetic only, so the order never depends on the session time zone.
+        return micros_between(col, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    if isinstance(dtype, TimestampType):
+        return -F.unix_micros(col)
     if isinstance(dtype, DateType):
         return -F.unix_date(col)
     if isinstance(dtype, NumericType):

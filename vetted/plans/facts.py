@@ -131,9 +131,9 @@ def load_day_batches(spark: SparkSession, base: str, days_per_batch: int = 1):
     days = load_days(spark, base)
     for i in range(0, len(days), days_per_batch):
         first, last = days[i], days[min(i + days_per_batch, len(days)) - 1]
-        lo = dt.datetime.combine(first, dt.time())
-        hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
-        rows = o.where((F.col("loaded_at") >= F.lit(lo)) & (F.col("loaded_at") < F.lit(hi)))
+        lo = F.lit(f"{first.isoformat()} 00:00:00").cast("timestamp_ntz")
+        hi = F.lit(f"{(last + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+        rows = o.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi))
         if days_per_batch > 1:
             rows = rows.withColumn("_load_day", F.to_date("loaded_at"))
         yield f"{first.isoformat()}..{last.isoformat()}", rows

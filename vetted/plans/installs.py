@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetted.functions.columns import clean_code, decimal_ratio, day_of
+from vetted.functions.columns import clean_code, day_of, decimal_ratio, micros_between
 from vetted.operators import audits as A
 from vetted.operators.publish import new_version_path, publish_audited
 from vetted.plans.common import raw
@@ -39,7 +39,8 @@ def install_failure_rate_daily(spark: SparkSession, base: str) -> DataFrame:
 def install_daily_frame(installs: DataFrame) -> DataFrame:
     """Installs at the grain of device, release and day."""
     inst = installs.dropDuplicates()
-    latest = F.min(F.struct((-F.unix_micros(F.col("install_ts").cast("timestamp"))).alias("t"),
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    latest = F.min(F.struct(micros_between(F.col("install_ts"), epoch).alias("t"),
                             clean_code("device_type").alias("device_type"),
                             clean_code("region").alias("region")))
     g = inst.groupBy("device_id", "release_version",

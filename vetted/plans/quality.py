@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetted.functions.columns import clean_code, day_of, order_day
+from vetted.functions.columns import (
+    MICROS_BETWEEN_SQL, clean_code, day_of, micros_between, order_day,
+)
 from vetted.operators import audits as A
 from vetted.operators import checks as C
 from vetted.operators.dedup import asc, desc, first_per_key
@@ -86,10 +89,10 @@ def audit_row_counts(spark: SparkSession, base: str, min_rows: int = 1) -> DataF
 
 
 # A custom audit is a user query selecting the failing rows of the model.
-LATE_ORDERS_AUDIT_SQL = """
+LATE_ORDERS_AUDIT_SQL = f"""
 SELECT order_id, updated_at, loaded_at,
-       timestampdiff(MICROSECOND, updated_at, loaded_at) / 3600000000.0 AS delay_hours
-FROM {this_model}
+       {MICROS_BETWEEN_SQL.format(a="updated_at", b="loaded_at")} / 3600000000.0 AS delay_hours
+FROM {{this_model}}
 WHERE loaded_at > updated_at + INTERVAL 24 HOURS
 """
 
@@ -167,8 +170,7 @@ def order_timeliness(spark: SparkSession, base: str, as_of: str = "2026-07-01 00
     o = raw(spark, base, "raw_orders")
     newest = o.groupBy(clean_code("channel").alias("channel")).agg(
         F.max("order_ts").alias("newest_order_ts"))
-    age = F.timestamp_diff("MICROSECOND", F.col("newest_order_ts"),
-                           F.lit(as_of).cast("timestamp_ntz")) / F.lit(3.6e9)
+    age = micros_between(F.col("newest_order_ts"), F.lit(as_of).cast("timestamp_ntz")) / F.lit(3.6e9)
     return newest.select("channel", "newest_order_ts", age.cast("double").alias("age_hours")) \
         .withColumn("stale", F.col("age_hours") > max_age_hours)
 
@@ -309,7 +311,7 @@ def orders_quality_rules(products: DataFrame, as_of: str) -> list[C.Rule]:
         C.Rule("product_known", "consistency", product_known, gt(0), gt(0.02), "high"),
         C.Rule("version_unique", "uniqueness", version_unique, gt(0), gt(0.05), "high"),
         C.Rule("load_fresh", "timeliness",
-               F.timestamp_diff("MICROSECOND", F.max("loaded_at"), as_of_ts) / F.lit(3.6e9),
+               micros_between(F.max("loaded_at"), as_of_ts) / F.lit(3.6e9),
                gt(24), gt(72)),
         C.Rule("currency_format", "conformity",
                C.share(~F.col("currency").rlike("^[A-Z]{3}$"), F.col("currency").isNotNull()),
@@ -328,8 +330,10 @@ def orders_quality_checks(spark: SparkSession, base: str,
     o = raw(spark, base, "raw_orders")
     results = C.run_checks(o, orders_quality_rules(raw(spark, base, "raw_products"), as_of))
     root = history_root or f"{new_workspace(spark, 'checks')}/check_history"
-    run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    stamped = results.withColumn("run_at", F.lit(run_at).cast("timestamp_ntz"))
+    run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
+    run_id = uuid.uuid4().hex
+    stamped = results.withColumn("run_id", F.lit(run_id)) \
+        .withColumn("run_at", F.lit(run_at).cast("timestamp_ntz"))
     write_table(stamped, root, mode="append")
-    return (spark.read.parquet(root).where(F.col("run_at") == F.lit(run_at).cast("timestamp_ntz"))
-            .drop("run_at"))
+    return (spark.read.parquet(root).where(F.col("run_id") == run_id)
+            .drop("run_id", "run_at"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vetted.functions.columns import MONEY
+from vetted.functions.columns import MONEY, micros_between
 from vetted.operators.joins import threshold_bucket
 from vetted.operators.windows import ntile_score, preview, running_by_entity
 from vetted.plans.common import orders, raw
@@ -40,7 +40,7 @@ def customer_order_sequence(spark: SparkSession, base: str) -> DataFrame:
     cur = orders(spark, base).where(F.col("customer_id").isNotNull()) \
         .select("order_id", "customer_id", "order_ts", "amount")
     seq = running_by_entity(cur, "customer_id", "order_ts", "order_id", "amount")
-    gap = F.timestamp_diff("MICROSECOND", F.col("prev_ts"), F.col("order_ts")) / F.lit(8.64e10)
+    gap = micros_between(F.col("prev_ts"), F.col("order_ts")) / F.lit(8.64e10)
     return seq.select("order_id", "customer_id", "order_ts", F.col("seq").alias("order_seq"),
                       F.col("prev_ts").alias("prev_order_ts"),
                       gap.cast("double").alias("days_since_prev"),
