@@ -47,3 +47,16 @@ def test_durations_ignore_daylight_saving(spark, name):
         assert_same(fn(spark, base), base, (SQL_DIR / f"{name}.sql").read_text())
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_warehouse_round_trip_keeps_wall_clock_times(spark):
+    from vetted.plans import gateway
+    base = f"{data_dir()}/sf0.01"
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = gateway.warehouse_read(spark, base)
+        src = spark.read.parquet(f"{base}/raw_customers.parquet")
+        assert got.exceptAll(src).count() == 0 and src.exceptAll(got).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

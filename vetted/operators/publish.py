@@ -14,6 +14,7 @@ a half-written table and a failed run leaves no partial data behind the name.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -42,9 +43,17 @@ def materialize_full(df: DataFrame, table_root: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def materialize_managed(df: DataFrame, table_root: str) -> DataFrame:
-    """Managed model: a table the product owns; stored like a FULL model."""
-    return materialize_full(df, table_root)
+def materialize_managed(df: DataFrame, table_root: str, name: str) -> DataFrame:
+    """Managed model: a catalog table the product owns, with no external source.
+
+    The table is created by ``saveAsTable`` in a database whose location is
+    ``table_root``, so the catalog owns both the name and the files.
+    """
+    spark = df.sparkSession
+    db = "managed_" + hashlib.sha1(table_root.encode()).hexdigest()[:12]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{table_root.rstrip('/')}'")
+    df.write.saveAsTable(f"{db}.{name}")
+    return spark.table(f"{db}.{name}")
 
 
 def embed_model(fn: Callable[..., DataFrame], *inputs: DataFrame, **kw) -> DataFrame:
@@ -85,7 +94,8 @@ def publish_audited(df: DataFrame, name: str, audits: Sequence[Audit], workspace
     root = f"{workspace.rstrip('/')}/{db}/{table}"
     candidate_path = write_table(df, new_version_path(root))
     candidate = spark.read.parquet(candidate_path)
-    report = run_audits(candidate, audits).cache()
+    report_path = write_table(run_audits(candidate, audits), f"{candidate_path}_audits")
+    report = spark.read.parquet(report_path)
     rows = report.collect()
     passed = all(r["passed"] for r in rows if blocking is None or r["audit"] in blocking)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{workspace.rstrip('/')}/{db}.db'")

@@ -10,7 +10,7 @@ from vetted.operators import audits as A
 from vetted.operators.dedup import asc, first_per_key
 from vetted.operators.publish import new_version_path, write_table
 from vetted.plans.common import raw
-from vetted.plans.sales import AuditFailed
+from vetted.operators.audits import AuditFailed
 from vetted.session import new_workspace
 
 SITE_WIDTH, CUSTOMER_NO_WIDTH = 4, 7

@@ -9,10 +9,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vetted.operators import audits as A
 from vetted.operators.dedup import asc, first_per_key
 from vetted.operators.history import replay_by_column, scd2_by_column, scd2_by_time
 from vetted.operators.publish import new_version_path, write_table
 from vetted.plans.common import raw
+from vetted.operators.audits import AuditFailed
 from vetted.session import new_workspace
 
 BY_TIME_COLUMNS = ("customer_tier", "region", "email", "is_active")
@@ -27,13 +29,22 @@ def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
+def assert_one_open_version(history: DataFrame, entity: str = "customer_id") -> DataFrame:
+    """Blocking audit of a written history: at most one open version per entity."""
+    report = A.run_audits(history.where(F.col("valid_to").isNull()),
+                          [A.unique_values("one_open_version", entity)]).first()
+    if not report["passed"]:
+        raise AuditFailed(f"{report['violations']} entities have more than one open version")
+    return history
+
+
 def customer_history_by_time(spark: SparkSession, base: str,
                              workspace: str | None = None) -> DataFrame:
     """Type 2 history opening a version at every newer update time; written and read back."""
     feed = raw(spark, base, "customer_updates")
     hist = scd2_by_time(feed, "customer_id", "updated_at", BY_TIME_COLUMNS)
     ws = workspace or new_workspace(spark, "history")
-    return _write_and_read(spark, hist, f"{ws}/customer_history_by_time")
+    return assert_one_open_version(_write_and_read(spark, hist, f"{ws}/customer_history_by_time"))
 
 
 def customer_history_by_column(spark: SparkSession, base: str,
@@ -42,7 +53,7 @@ def customer_history_by_column(spark: SparkSession, base: str,
     feed = raw(spark, base, "customer_updates")
     hist = scd2_by_column(feed, "customer_id", "updated_at", TRACKED)
     ws = workspace or new_workspace(spark, "history")
-    return _write_and_read(spark, hist, f"{ws}/customer_history_by_column")
+    return assert_one_open_version(_write_and_read(spark, hist, f"{ws}/customer_history_by_column"))
 
 
 class ReplayLog:

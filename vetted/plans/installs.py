@@ -9,7 +9,7 @@ from vetted.functions.columns import clean_code, day_of, decimal_ratio, micros_b
 from vetted.operators import audits as A
 from vetted.operators.publish import new_version_path, publish_audited
 from vetted.plans.common import raw
-from vetted.plans.sales import AuditFailed
+from vetted.operators.audits import AuditFailed
 from vetted.session import new_workspace
 
 INSTALL_GRAIN = ("device_id", "release_version", "install_date")

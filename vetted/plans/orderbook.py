@@ -9,7 +9,7 @@ from vetted.functions.columns import MONEY, decimal_ratio, time_bucket
 from vetted.operators import audits as A
 from vetted.operators.joins import entity_join, semantic_join
 from vetted.operators.semantic import Measure, SemanticModel, measure_count, semantic_query
-from vetted.plans.sales import AuditFailed
+from vetted.operators.audits import AuditFailed
 from vetted.sources.tables import read_external
 
 ORDERS = ("o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "

@@ -114,13 +114,22 @@ def current_order_audits() -> list[A.Audit]:
     ]
 
 
-def order_audit_summary(spark: SparkSession, base: str) -> DataFrame:
+def order_audit_summary(spark: SparkSession, base: str, workspace: str | None = None) -> DataFrame:
     """Blocking audits of the current-orders model: violations and pass per audit.
 
-    Row rules share one pass over the model; failing rows of any audit are
-    available from ``Audit.failing_rows``.
+    Row rules share one pass over the model.  The report is written, and the
+    failing rows of every failed audit are written beside it for review.
     """
-    return A.run_audits(orders(spark, base), current_order_audits())
+    ws = workspace or new_workspace(spark, "order-audits")
+    model = orders(spark, base)
+    audits = current_order_audits()
+    path = write_table(A.run_audits(model, audits), f"{ws}/report")
+    report = spark.read.parquet(path)
+    failed = {r["audit"] for r in report.collect() if not r["passed"]}
+    for a in audits:
+        if a.name in failed:
+            write_table(a.failing_rows(model), f"{ws}/failing_rows/{a.name}")
+    return report
 
 
 # ---------------------------------------------------------------- checks

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vetted.functions.columns import MONEY, clean_code, month_start, order_day
 from vetted.operators import audits as A
+from vetted.operators.audits import AuditFailed
 from vetted.operators.joins import entity_join, lookup_join, semantic_join
 from vetted.operators.publish import materialize_full, publish_audited
 from vetted.operators.semantic import (
@@ -21,10 +22,6 @@ from vetted.sources.tables import table_path
 DAILY_SALES_GRAIN = ("date", "customer_tier", "region")
 
 
-class AuditFailed(RuntimeError):
-    """A blocking audit failed; the published table was left as it was."""
-
-
 def latest_order_versions(spark: SparkSession, base: str) -> DataFrame:
     """One row per order_id: its latest version, all export columns unchanged."""
     return orders(spark, base)

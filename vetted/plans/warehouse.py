@@ -33,7 +33,7 @@ def order_day_span(spark: SparkSession, base: str) -> DataFrame:
 def calendar_dimension(spark: SparkSession, base: str, workspace: str | None = None) -> DataFrame:
     """Managed calendar table over the span of order days."""
     ws = workspace or new_workspace(spark, "calendar")
-    return materialize_managed(calendar_frame(order_day_span(spark, base)), f"{ws}/calendar")
+    return materialize_managed(calendar_frame(order_day_span(spark, base)), f"{ws}/managed", "calendar")
 
 
 def date_key(day) -> F.Column:
