@@ -296,3 +296,12 @@ def revenue_by_account_channel(spark: SparkSession, base: str) -> DataFrame:
         orders(spark, base), bridge, "customer_id", ["channel"],
         measures={"revenue": F.sum("revenue").cast(MONEY), "orders": F.sum("orders")},
         pre_aggregate={"revenue": F.sum("amount"), "orders": F.count(F.lit(1))})
+
+
+def weekly_revenue_metric(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue and order count per ISO week (starting Monday) of the order time and tier."""
+    m = sales_semantic_model(spark, base)
+    q = semantic_query(m, ["revenue", "order_count"], ["customer_tier"],
+                       time=("order_ts", "week", None, None))
+    return q.select("week", "customer_tier", F.col("revenue").cast(MONEY).alias("revenue"),
+                    "order_count")

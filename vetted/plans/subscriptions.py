@@ -48,6 +48,16 @@ def arr_by_month(spark: SparkSession, base: str) -> DataFrame:
                     "accounts")
 
 
+def arr_latest_by_plan(spark: SparkSession, base: str) -> DataFrame:
+    """ARR per plan type as of the last month with snapshots, over the whole history.
+
+    With no time bucket the stock takes the single last month that has data
+    across all plans, so plans add up to the total; older months are not summed.
+    """
+    q = semantic_query(subscription_model(spark, base), ["total_arr", "accounts"], ["plan_type"])
+    return q.select("plan_type", F.col("total_arr").cast(MONEY).alias("total_arr"), "accounts")
+
+
 def active_accounts_by_month(spark: SparkSession, base: str) -> DataFrame:
     """Active accounts at month end, from each account's last snapshot in the month."""
     q = semantic_query(subscription_model(spark, base),
