@@ -154,6 +154,9 @@ def test_quality_rules_match_direct_computation(spark, sf001):
         "product_known": q("SELECT avg(CASE WHEN p.product_id IS NULL THEN 1.0 ELSE 0 END) FROM o LEFT JOIN p USING (product_id) WHERE o.product_id IS NOT NULL"),
         "currency_format": q("SELECT avg(CASE WHEN regexp_full_match(currency, '[A-Z]{3}') THEN 0.0 ELSE 1 END) FROM o WHERE currency IS NOT NULL"),
         "day_coverage": q("SELECT count(DISTINCT CAST(order_ts AS DATE)) / (datediff('day', min(CAST(order_ts AS DATE)), max(CAST(order_ts AS DATE))) + 1) FROM o"),
+        "date_accuracy": q("SELECT avg(CASE WHEN order_date <> CAST(order_ts AS DATE) THEN 1.0 ELSE 0 END) FROM o "
+                           "WHERE order_date IS NOT NULL AND order_ts IS NOT NULL"),
+        "refund_valid": q("SELECT count(*) FILTER (WHERE amount < 0 AND lower(trim(status)) <> 'returned') / count(*) FROM o"),
     }
     for name, value in expected.items():
         assert got[name]["value"] == pytest.approx(float(value), rel=1e-9, abs=1e-12), name
