@@ -236,3 +236,19 @@ def test_sql_and_python_models(spark):
     assert rows(out, "id", "y") == [(1, 20.0), (2, 30.0)]
     scored = python_model(df, lambda p: p.assign(y=p.x ** 2)[["id", "y"]], "id int, y double")
     assert rows(scored, "id", "y") == [(1, 4.0), (2, 9.0)]
+
+
+def test_check_contract_types_nulls_and_extra_columns(spark):
+    from vetted.operators.compare import check_contract
+    df = spark.createDataFrame([(1, "10", None, 1.5), (2, "x", "a", 2.0), (None, "12", "b", 2.25)],
+                               "id int, qty string, name string, price double")
+    contract = [("id", "bigint", True), ("qty", "bigint", False), ("name", "string", True),
+                ("price", "decimal(18,1)", False), ("missing", "date", True)]
+    got = {r["column_name"]: r.asDict() for r in check_contract(df, contract).collect()}
+    assert got["id"] == dict(column_name="id", expected_type="bigint", actual_type="int", present=True,
+                             type_ok=True, null_violations=1, bad_values=0)
+    assert got["qty"]["type_ok"] is False and got["qty"]["bad_values"] == 1 and got["qty"]["null_violations"] == 0
+    assert got["name"]["null_violations"] == 1 and got["name"]["type_ok"] is True
+    assert got["price"]["bad_values"] == 1  # 2.25 does not fit one decimal place
+    assert got["missing"]["present"] is False and got["missing"]["bad_values"] is None
+    assert set(got) == {"id", "qty", "name", "price", "missing"}
