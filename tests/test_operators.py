@@ -252,3 +252,13 @@ def test_check_contract_types_nulls_and_extra_columns(spark):
     assert got["price"]["bad_values"] == 1  # 2.25 does not fit one decimal place
     assert got["missing"]["present"] is False and got["missing"]["bad_values"] is None
     assert set(got) == {"id", "qty", "name", "price", "missing"}
+
+
+def test_ratio_of_money_keeps_cents(spark):
+    df = spark.createDataFrame([("a", Decimal("0.50"), 3), ("a", Decimal("0.49"), 0)],
+                               "g string, amount decimal(18,2), n int")
+    m = SemanticModel(df, dimensions={"g": "g"},
+                      measures={"money": measure_sum("money", F.col("amount")),
+                                "count_n": measure_sum("count_n", F.col("n")),
+                                "per_n": measure_ratio("per_n", "money", "count_n")})
+    assert semantic_query(m, ["per_n"], ["g"]).first()["per_n"] == Decimal("0.3300")

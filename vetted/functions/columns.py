@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, IntegralType
 
 MONEY = DecimalType(18, 2)
 SHARE = DecimalType(10, 4)
@@ -93,7 +93,7 @@ def to_money(col) -> Column:
 
 
 def decimal_ratio(num, den, scale: int = 4, precision: int = 10,
-                  operand_type: str = "decimal(20,0)") -> Column:
+                  operand_type: str = "decimal(20,0)", denominator_type: str | None = None) -> Column:
     """Divide as decimals after aggregation and round half up.
 
     Operands are cast to ``operand_type`` (whole counts by default; pass the
@@ -102,10 +102,20 @@ def decimal_ratio(num, den, scale: int = 4, precision: int = 10,
     rounding step.  A zero or NULL denominator gives NULL instead of an error.
     """
     n = _c(num).cast(operand_type)
-    d = _c(den).cast(operand_type)
+    d = _c(den).cast(denominator_type or operand_type)
     return F.round(F.try_divide(n, d), scale).cast(DecimalType(precision, scale))
 
 
+def ratio_operand_type(dtype) -> str:
+    """Exact decimal type to divide a value of ``dtype``: whole numbers stay whole,
+    decimals keep their scale, floating values get ten places."""
+    if isinstance(dtype, DecimalType):
+        return f"decimal({dtype.precision},{dtype.scale})"
+    if isinstance(dtype, IntegralType):
+        return "decimal(20,0)"
+    return "decimal(38,10)"
+
+
 def padded_key(parts: list[tuple[Column, int]]) -> Column:
     """Concatenate zero-padded numeric parts into one business key.
 

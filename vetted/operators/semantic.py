@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vetted.functions.columns import decimal_ratio, time_bucket
+from vetted.functions.columns import decimal_ratio, ratio_operand_type, time_bucket
 from vetted.operators.dedup import desc, first_per_key
 
 MEASURE_TYPES = ("count", "count_distinct", "sum", "avg", "min", "max",
@@ -214,9 +214,13 @@ def semantic_query(model: SemanticModel, measures: Sequence[str],
                 *[out[c] for c in out.columns if c not in names],
                 *[s[m.name] for m in group_measures])
     cols = [F.col(n) for n in names]
+    types = {f.name: f.dataType for f in out.schema.fields}
     for m in wanted:
         if m.behaviour == "ratio":
-            cols.append(decimal_ratio(F.col(m.numerator), F.col(m.denominator), m.scale).alias(m.name))
+            cols.append(decimal_ratio(
+                F.col(m.numerator), F.col(m.denominator), m.scale,
+                operand_type=ratio_operand_type(types[m.numerator]),
+                denominator_type=ratio_operand_type(types[m.denominator])).alias(m.name))
         else:
             cols.append(F.col(m.name))
     return out.select(*cols)
