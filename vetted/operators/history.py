@@ -2,9 +2,9 @@
 
 Versions cover ``[valid_from, valid_to)``; the open version has a NULL
 ``valid_to``.  Per-entity neighbours (previous row, next row) are found
-inside time buckets of each entity - by default the day - and stitched
-across buckets through a small per-bucket aggregate, so an entity with a
-very long or very busy history is spread over many tasks.
+inside range partitions of (entity, time) and stitched across partitions
+through a small per-partition aggregate, so an entity with a very long or
+very busy history is spread over many tasks.
 
 * ``scd2_by_time``    - every newer update time opens a version.
 * ``scd2_by_column``  - a version opens only when a tracked column changes.
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vetted.operators.dedup import asc, first_per_key
+from vetted.operators.windows import range_buckets
 
 
 def neighbours(df: DataFrame, entity: str, ts: str, carry: Sequence[str],
@@ -28,9 +29,10 @@ def neighbours(df: DataFrame, entity: str, ts: str, carry: Sequence[str],
     """Adds, per entity ordered by ``ts`` (unique within an entity):
 
     ``_has_prev``, ``_prev_<c>`` for each carried column, and ``_next_ts``.
+    Buckets are range partitions of (entity, ts) unless ``bucket`` gives an
+    expression increasing with ``ts``.
     """
-    b = bucket if bucket is not None else F.to_date(F.col(ts))
-    d = df.withColumn("_b", b)
+    d = range_buckets(df, [entity, ts]) if bucket is None else df.withColumn("_b", bucket)
     per = d.groupBy(entity, "_b").agg(
         F.min(ts).alias("_first_ts"),
         F.max_by(F.struct(*[F.col(c) for c in carry]), F.col(ts)).alias("_last"))

@@ -6,9 +6,9 @@
   by the sizes of the partitions before them.
 * ``ntile_score``       - NTILE over the whole table, derived from that rank.
 * ``running_by_entity`` - per-entity sequence numbers, previous values and
-  running sums, computed inside time buckets of each entity and stitched
-  together with per-bucket offsets, so one very active entity is spread over
-  many tasks instead of one.
+  running sums, computed inside range partitions and stitched together with
+  per-partition offsets, so one very active entity is spread over many tasks
+  instead of one.
 * ``preview``           - the first rows of a model, repeatable when ordered.
 """
 
@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vetted.session import shared_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -30,9 +32,11 @@ def global_row_number(df: DataFrame, order: Sequence[Column], partitions: int |
     numbering is repeatable.
     """
     spark = df.sparkSession
+    shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ids = ranged.withColumn("_id", F.monotonically_increasing_id())
+    # Checkpointed: the sizes and the rows below must see the same partitions.
+    ids = ranged.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
     ids = ids.withColumn("_pid", F.shiftright("_id", _LOCAL_BITS)) \
         .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     sizes = ids.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
@@ -63,19 +67,41 @@ def ntile_score(df: DataFrame, n: int, order: Sequence[Column], name: str = "til
         .drop("_k", "_total", "_rank")
 
 
+def range_buckets(df: DataFrame, order: Sequence[Column | str], partitions: int | None = None,
+                  name: str = "_b") -> DataFrame:
+    """Range-partition ``df`` by ``order`` and number the partitions.
+
+    Consecutive buckets hold consecutive stretches of the order, and no bucket
+    holds more than about one partition's share of the rows, however many of
+    them belong to a single entity.  Range bounds come from a sample of the
+    input, so the result is checkpointed to the shared folder: every later use
+    sees the same buckets, and the lineage is cut there.
+    """
+    spark = df.sparkSession
+    shared_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    return df.repartitionByRange(n, *cols).withColumn(name, F.spark_partition_id()).checkpoint()
+
+
 def running_by_entity(df: DataFrame, entity: str, ts: str, tie: str, value: str,
                       bucket: Column | None = None) -> DataFrame:
     """Sequence number, previous timestamp and running sum of ``value`` per entity.
 
     Rows are ordered by (``ts``, ``tie``) within an entity.  The window runs
-    per (entity, bucket) - by default the day of ``ts`` - and each bucket is
-    shifted by the count, sum and last timestamp of the entity's earlier
-    buckets, which come from a small per-bucket aggregate.  NULL values add
-    nothing to the sum; it stays NULL while every value so far is NULL.
-    Adds ``seq``, ``prev_ts`` and ``running``.
+    per (entity, bucket) and each bucket is shifted by the count, sum and
+    last timestamp of the entity's earlier buckets, which come from a small
+    per-bucket aggregate.  By default the buckets are range partitions of
+    (entity, ts, tie), so even an entity holding a third of all rows is split
+    into partition-sized pieces; ``bucket`` may name a column expression that
+    increases with ``ts`` instead.  NULL values add nothing to the sum; it
+    stays NULL while every value so far is NULL.  Adds ``seq``, ``prev_ts``
+    and ``running``.
     """
-    b = bucket if bucket is not None else F.to_date(F.col(ts))
-    d = df.withColumn("_bucket", b)
+    if bucket is None:
+        d = range_buckets(df, [entity, ts, tie], name="_bucket")
+    else:
+        d = df.withColumn("_bucket", bucket)
     per_bucket = d.groupBy(entity, "_bucket").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"), F.max(ts).alias("_last"))
     wb = Window.partitionBy(entity).orderBy("_bucket")
