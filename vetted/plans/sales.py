@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetted.functions.columns import MONEY, clean_code, month_start, order_day
+from vetted.functions.macros import register_wall_micros
 from vetted.operators import audits as A
 from vetted.operators.audits import AuditFailed
 from vetted.operators.joins import entity_join, lookup_join, semantic_join
@@ -44,30 +45,38 @@ def enrich_orders(cur: DataFrame, customers: DataFrame, products: DataFrame) ->
 
 # The staging view in Spark SQL.  It is re-resolved from the raw files each
 # time it is read, so it always reflects the inputs at read time.
+# The latest version per order is the minimum of (newest update, newest load,
+# then the smallest status and amount with NULLs first, then the whole row):
+# a grouped aggregate that combines map-side, like the DataFrame model.
+# ``wall_micros`` is registered by ``register_wall_micros``.
 ORDERS_ENRICHED_VIEW_SQL = """
-WITH ranked AS (
-  SELECT *, row_number() OVER (
-      PARTITION BY order_id
-      ORDER BY updated_at DESC, loaded_at DESC, status ASC NULLS FIRST, amount ASC NULLS FIRST,
-               customer_id, product_id, order_date, order_ts, channel, currency, quantity, notes) AS rn
+WITH versions AS (
+  SELECT order_id, min(named_struct(
+      'no_update', updated_at IS NULL, 'update_age', -wall_micros(updated_at),
+      'no_load', loaded_at IS NULL, 'load_age', -wall_micros(loaded_at),
+      'has_status', status IS NOT NULL, 'status', status,
+      'has_amount', amount IS NOT NULL, 'amount', amount,
+      'row', struct(*))) AS latest
   FROM parquet.`{raw_orders}`
-)
+  GROUP BY order_id
+),
+current_orders AS (SELECT latest.row.* FROM versions)
 SELECT o.order_id, o.customer_id, o.product_id,
        CAST(coalesce(o.order_date, to_date(o.order_ts)) AS timestamp_ntz) AS order_date,
        o.order_ts, lower(trim(o.status)) AS status, lower(trim(o.channel)) AS channel,
        lower(trim(o.currency)) AS currency, o.quantity, o.amount,
        lower(trim(c.customer_tier)) AS customer_tier, lower(trim(c.region)) AS region,
        lower(trim(p.category)) AS category
-FROM ranked o
+FROM current_orders o
 LEFT JOIN parquet.`{raw_customers}` c ON o.customer_id = c.customer_id
 LEFT JOIN parquet.`{raw_products}` p ON o.product_id = p.product_id
-WHERE o.rn = 1
 """
 
 
 def orders_enriched_view(spark: SparkSession, base: str,
                          name: str = "stg_orders_enriched") -> DataFrame:
     """Register the enriched current-orders staging view and read it."""
+    register_wall_micros(spark)
     sql = ORDERS_ENRICHED_VIEW_SQL.format(
         raw_orders=table_path(base, "raw_orders"),
         raw_customers=table_path(base, "raw_customers"),
