@@ -262,3 +262,17 @@ def test_ratio_of_money_keeps_cents(spark):
                                 "count_n": measure_sum("count_n", F.col("n")),
                                 "per_n": measure_ratio("per_n", "money", "count_n")})
     assert semantic_query(m, ["per_n"], ["g"]).first()["per_n"] == Decimal("0.3300")
+
+
+def test_skew_safe_join_equals_plain_join(spark):
+    from vetted.operators.joins import skew_safe_join
+    fact = spark.range(0, 20000).select(
+        F.col("id").alias("order_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(1001)).when(F.col("id") % 7 == 0, F.lit(None))
+        .otherwise(F.col("id") % 500).cast("bigint").alias("customer_id"))
+    dim = spark.range(0, 400).select(F.col("id").alias("customer_id"), (F.col("id") % 5).alias("tier")) \
+        .union(spark.createDataFrame([(1001, 9)], "customer_id bigint, tier bigint"))
+    got = skew_safe_join(fact, dim, "customer_id", "left", salts=8, spread_by="order_id")
+    ref = fact.join(dim, "customer_id", "left")
+    assert got.count() == 20000
+    assert got.select(*ref.columns).exceptAll(ref).count() == 0

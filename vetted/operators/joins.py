@@ -76,6 +76,43 @@ def disjoint_bands(bands: DataFrame, lo: str = "lo", hi: str = "hi",
             .withColumn("_pick", F.row_number().over(pick)).where("_pick = 1").drop("_pick"))
 
 
+def hot_keys(df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.01,
+             seed: int = 7) -> DataFrame:
+    """Keys that hold at least ``share`` of the rows, estimated from a sample.
+
+    At most ``1 / share`` keys can qualify, so the result is small by
+    construction and safe to broadcast.
+    """
+    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = sample.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
+    return (counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+            .where(F.col("_n") >= F.col("_total") * share).select(key))
+
+
+def skew_safe_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
+                   salts: int = 16, spread_by: str | None = None, share: float = 0.01) -> DataFrame:
+    """Equi-join a large fact to a dimension, splitting the fact's hot keys.
+
+    Keys holding at least ``share`` of the fact rows (estimated from a
+    sample) are spread over ``salts`` join partitions: each fact row of a hot
+    key gets a salt from a hash of ``spread_by`` (a column unique per row,
+    such as the fact's own key), and the matching dimension rows are copied
+    once per salt.  Other keys join unsalted.  The result equals
+    ``fact.join(dim, key, how)``.
+    """
+    if how not in ("left", "inner"):
+        raise ValueError("skew_safe_join supports left and inner joins")
+    hot = F.broadcast(hot_keys(fact, key, share).withColumn("_hot", F.lit(True)))
+    spread = F.col(spread_by) if spread_by else F.monotonically_increasing_id()
+    f = fact.join(hot, key, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(spread), F.lit(salts))).otherwise(F.lit(0)))
+    d = dim.join(hot, key, "left").withColumn(
+        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                           .otherwise(F.array(F.lit(0)))))
+    return f.drop("_hot").join(d.drop("_hot"), [key, "_salt"], how).drop("_salt")
+
+
 def threshold_bucket(df: DataFrame, value: str, bands: DataFrame,
                      lo: str = "lo", hi: str = "hi", prefer: list[Column] | None = None,
                      max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

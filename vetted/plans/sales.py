@@ -10,7 +10,7 @@ from vetted.functions.columns import MONEY, clean_code, month_start, order_day
 from vetted.functions.macros import register_wall_micros
 from vetted.operators import audits as A
 from vetted.operators.audits import AuditFailed
-from vetted.operators.joins import entity_join, lookup_join, semantic_join
+from vetted.operators.joins import entity_join, lookup_join, semantic_join, skew_safe_join
 from vetted.operators.publish import materialize_full, publish_audited
 from vetted.operators.semantic import (
     Measure, SemanticModel, measure_count, measure_count_distinct, measure_sum,
@@ -35,8 +35,10 @@ def enrich_orders(cur: DataFrame, customers: DataFrame, products: DataFrame) ->
         order_day().cast("timestamp_ntz").alias("order_date"), "order_ts",
         clean_code("status").alias("status"), clean_code("channel").alias("channel"),
         clean_code("currency").alias("currency"), "quantity", "amount")
-    o = entity_join(o, customers.select("customer_id", "customer_tier", "region"),
-                    "customer_id", "left")
+    # Order-grain join to customers: a customer holding a large share of the
+    # orders is spread over several tasks.
+    o = skew_safe_join(o, customers.select("customer_id", "customer_tier", "region"),
+                       "customer_id", "left", spread_by="order_id")
     o = lookup_join(o, products.select("product_id", "category"), "product_id", "left")
     return o.select("order_id", "customer_id", "product_id", "order_date", "order_ts",
                     "status", "channel", "currency", "quantity", "amount",
@@ -164,7 +166,7 @@ def sales_semantic_model(spark: SparkSession, base: str) -> SemanticModel:
     """Current orders joined (many-to-one) to customers, with products' category."""
     cur = orders(spark, base)
     cust = customer_attributes(spark, base)
-    df = entity_join(cur, cust, "customer_id", "left")
+    df = skew_safe_join(cur, cust, "customer_id", "left", spread_by="order_id")
     df = lookup_join(df, product_categories(spark, base).select("product_id", "category"),
                      "product_id", "left")
     df = df.withColumn("order_month_ts", _month_of_order())
