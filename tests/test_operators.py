@@ -276,3 +276,13 @@ def test_skew_safe_join_equals_plain_join(spark):
     ref = fact.join(dim, "customer_id", "left")
     assert got.count() == 20000
     assert got.select(*ref.columns).exceptAll(ref).count() == 0
+
+
+def test_view_reflects_inputs_at_read_time(spark, tmp_path):
+    from vetted.operators.publish import materialize_view
+    path = str(tmp_path / "landing")
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{path}/a")
+    view = materialize_view(spark, "test_live_view", f"SELECT * FROM parquet.`{path}/*`")
+    assert view.count() == 1
+    spark.createDataFrame([(2,), (3,)], "x int").write.parquet(f"{path}/b")
+    assert spark.table("test_live_view").count() == 3
