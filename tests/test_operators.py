@@ -286,3 +286,37 @@ def test_view_reflects_inputs_at_read_time(spark, tmp_path):
     assert view.count() == 1
     spark.createDataFrame([(2,), (3,)], "x int").write.parquet(f"{path}/b")
     assert spark.table("test_live_view").count() == 3
+
+
+def test_named_building_blocks(spark, tmp_path):
+    from vetted.functions.columns import conform_types, custom_granularity, population_filter
+    from vetted.operators.checks import check_accuracy, check_coverage
+    from vetted.operators.incremental import incremental_by_time_range, restate
+    from vetted.operators.profiling import profile_distribution
+    from vetted.operators.publish import build_medallion, write_partitioned
+    ts = spark.createDataFrame([(T(2024, 1, 1, 5),), (T(2024, 1, 1, 13),), (T(2024, 1, 2, 1),)], "ts timestamp_ntz")
+    got = [r[0] for r in ts.select(custom_granularity("ts", 12 * 3600 * 10**6, "2024-01-01 02:00:00")).collect()]
+    assert got == [T(2024, 1, 1, 2), T(2024, 1, 1, 2), T(2024, 1, 1, 14)]
+    raw = spark.createDataFrame([("1", "a"), ("x", "b"), (None, "c")], "n string, s string")
+    conformed, bad = conform_types(raw, {"n": "int"})
+    assert [r["n"] for r in conformed.collect()] == [1, None, None] and bad.first()["n"] == 1
+    assert population_filter(raw, [F.col("s") != "a", F.col("n").isNotNull()]).count() == 1
+    df = spark.createDataFrame([(1, 10.0), (2, 20.0), (3, 31.0)], "k int, v double")
+    truth = spark.createDataFrame([(1, 10.5), (2, 25.0), (4, 1.0)], "k int, v double")
+    acc = check_accuracy(df, truth, "k", "v", 1.0).first()
+    assert (acc["checked"], acc["accurate"]) == (2, 1)
+    cov = check_coverage(df, spark.createDataFrame([(1,), (5,)], "k int"), ["k"]).first()
+    assert cov["value"] == 0.5
+    prof = profile_distribution(df, ["k"], ["v"], k=2, bins=2)
+    assert {r["kind"] for r in prof.collect()} == {"top", "bin", "quantile"}
+    ws = str(tmp_path / "medallion")
+    ok, _, gold = build_medallion(df, lambda d: d.where("v > 0"),
+                                  lambda d: d.groupBy("k").agg(F.sum("v").alias("v")), ["k"], ws, "m")
+    assert ok and gold.count() == 3
+    laid = write_partitioned(df.withColumn("p", F.col("k") % 2), str(tmp_path / "laid"), ["p"], ["k"],
+                             {"v": "a value"})
+    assert laid.schema["v"].metadata == {"comment": "a value"} and laid.count() == 3
+    t = PartitionedTable(spark, "optest.named", str(tmp_path / "named"), "v int, d date", "d").create()
+    rows_ = spark.createDataFrame([(1, D(2024, 1, 1)), (2, D(2024, 1, 2))], "v int, d date")
+    assert incremental_by_time_range(rows_, t, "2024-01-01", "2024-01-03").count() == 2
+    assert restate(lambda s, e: rows_.where("v = 1"), t, "2024-01-01", "2024-01-03").count() == 1

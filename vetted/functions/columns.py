@@ -157,3 +157,39 @@ def fiscal_quarter(day, start_month: int = 2) -> tuple[Column, Column, Column]:
     fq = (months_in / 3).cast("int") + 1
     q_start = F.add_months(F.trunc(d, "month"), -(months_in % 3))
     return fy.cast("int"), fq.cast("int"), q_start
+
+
+def grain_key_concat(parts: list[tuple[Column, int]]) -> Column:
+    """Business key from zero-padded parts; a part wider than its pad gives NULL."""
+    return padded_key(parts)
+
+
+def grain_key_hash(cols: list) -> Column:
+    """Surrogate key hashed from fields, safe against concatenation collisions."""
+    return hash_key(cols)
+
+
+def custom_granularity(ts, interval_micros: int, origin: str = "1970-01-01 00:00:00") -> Column:
+    """User-defined buckets of a fixed length: the start of the ``interval_micros``-long
+    bucket, counted from ``origin``, that holds each wall-clock timestamp."""
+    start = F.lit(origin).cast("timestamp_ntz")
+    offset = micros_between(start, _c(ts))
+    k = F.floor(offset / F.lit(interval_micros))
+    return F.timestamp_add("MICROSECOND", k * F.lit(interval_micros), start)
+
+
+def population_filter(df, predicates: list[Column]):
+    """Rows that meet every business predicate (a NULL result leaves a row out)."""
+    for p in predicates:
+        df = df.where(p)
+    return df
+
+
+def conform_types(df, types: dict[str, str]):
+    """Cast columns to their declared types; returns ``(conformed, bad_counts)`` where
+    ``bad_counts`` is a one-row DataFrame counting values that did not convert."""
+    conformed = df.select(*[_c(c).try_cast(types[c]).alias(c) if c in types else _c(c)
+                            for c in df.columns])
+    bad = df.agg(*[F.count_if(_c(c).isNotNull() & _c(c).try_cast(t).isNull()).alias(c)
+                   for c, t in types.items()])
+    return conformed, bad

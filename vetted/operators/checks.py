@@ -216,3 +216,55 @@ def check_distribution(shares: DataFrame, period: str, category: str, p: str,
     tvd = F.when(F.col("_has_prev"), F.col("tvd"))
     return g.where("_has_cur").select(period, tvd.alias("tvd"),
                                       F.when(tvd.isNotNull(), tvd > max_distance).alias("drifted"))
+
+
+def check_validity(df: DataFrame, predicate: Column) -> Column:
+    """Share of rows meeting a constraint (a NULL result counts as not valid)."""
+    return share(F.coalesce(predicate, F.lit(False)))
+
+
+def check_accuracy(df: DataFrame, truth: DataFrame, key: str, column: str,
+                   tolerance: float) -> DataFrame:
+    """Share of values within ``tolerance`` of a trusted table, over matched keys."""
+    t = truth.select(key, F.col(column).alias("_truth"))
+    j = df.select(key, column).join(t, key, "inner")
+    ok = F.abs(F.col(column) - F.col("_truth")) <= F.lit(tolerance)
+    return j.agg(F.count(F.lit(1)).alias("checked"), F.count_if(ok).alias("accurate")) \
+        .withColumn("value", F.try_divide(F.col("accurate").cast("double"), F.col("checked").cast("double")))
+
+
+def check_consistency(df: DataFrame, other: DataFrame, key: str, predicate: Column) -> DataFrame:
+    """Entities present in both tables, and those for which ``predicate`` (over the
+    joined columns) does not hold."""
+    j = df.join(other, key, "inner")
+    bad = ~F.coalesce(predicate, F.lit(False))
+    return j.agg(F.count(F.lit(1)).alias("compared"), F.count_if(bad).alias("inconsistent")) \
+        .withColumn("value", F.try_divide(F.col("inconsistent").cast("double"), F.col("compared").cast("double")))
+
+
+def check_timeliness(df: DataFrame, ts: str, as_of: str, max_age_hours: float) -> DataFrame:
+    """Age in hours of the newest row against a limit."""
+    from vetted.functions.columns import micros_between
+    age = micros_between(F.max(ts), F.lit(as_of).cast("timestamp_ntz")) / F.lit(3.6e9)
+    return df.agg(age.alias("value")).withColumn("stale", F.col("value") > max_age_hours)
+
+
+def check_conformity(df: DataFrame, column: str, pattern: str) -> Column:
+    """Share of non-NULL values matching ``pattern``."""
+    return share(F.col(column).rlike(pattern), F.col(column).isNotNull())
+
+
+def check_coverage(df: DataFrame, expected: DataFrame, keys: list[str]) -> DataFrame:
+    """Share of expected key combinations present in ``df``."""
+    present = df.select(*keys).distinct().withColumn("_present", F.lit(True))
+    j = expected.select(*keys).distinct().join(present, keys, "left")
+    return j.agg(F.count(F.lit(1)).alias("expected"),
+                 F.count_if(F.col("_present").isNotNull()).alias("covered")) \
+        .withColumn("value", F.col("covered") / F.col("expected"))
+
+
+def slo_attainment(results: DataFrame, group: list[str], met: Column) -> DataFrame:
+    """Share of runs (or intervals) meeting a target, per group."""
+    return results.groupBy(*group).agg(F.count(F.lit(1)).alias("runs"),
+                                       F.count_if(F.coalesce(met, F.lit(False))).alias("met")) \
+        .withColumn("attainment", F.col("met") / F.col("runs"))

@@ -89,3 +89,9 @@ def current_orders(raw_orders: DataFrame) -> DataFrame:
     applying it to its own output changes nothing.
     """
     return first_per_key(raw_orders, ["order_id"], ORDER_VERSION_ORDER)
+
+
+def deduplicate(df: DataFrame, key: Sequence[str], order_by: Sequence[SortKey]) -> DataFrame:
+    """Keep one row per key before aggregation: the first by ``order_by`` (a total
+    order is completed with the remaining columns)."""
+    return first_per_key(df, key, order_by)

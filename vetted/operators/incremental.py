@@ -225,3 +225,22 @@ def range_filter(col: Column, start, end) -> Column:
     if end is not None:
         cond = cond & (col < F.lit(_date_literal(end)).cast("date"))
     return cond
+
+
+def incremental_by_time_range(rows: DataFrame, table: PartitionedTable, start, end) -> DataFrame:
+    """Replace the interval ``[start, end)`` of a partitioned table by ``rows``."""
+    table.replace_range(rows, start, end)
+    return table.read()
+
+
+def incremental_by_unique_key(target: DataFrame, batch: DataFrame, key: Sequence[str],
+                              order_by: Sequence[SortKey] | None = None) -> DataFrame:
+    """Upsert ``batch`` into ``target`` by key (see ``upsert``)."""
+    return upsert(target, batch, key, order_by)
+
+
+def restate(compute: Callable[[str, str], DataFrame], table: PartitionedTable, start, end) -> DataFrame:
+    """Recompute a past range with ``compute(start, end)`` and replace it in the table."""
+    s, e = _date_literal(start), _date_literal(end)
+    table.replace_range(compute(s, e), s, e)
+    return table.read()

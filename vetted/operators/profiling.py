@@ -261,3 +261,17 @@ def calibrate_thresholds(columns: dict[str, DataFrame], quantiles: Sequence[floa
         part = agg.select(F.lit(label).alias("column_name"), F.inline(F.array(*rows)), "n")
         out = part if out is None else out.unionByName(part)
     return out.select("column_name", "quantile", "value", "n")
+
+
+def profile_distribution(df: DataFrame, categorical: Sequence[str] = (), numeric: Sequence[str] = (),
+                         k: int = 10, bins: int = 10,
+                         quantiles: dict[str, float] | None = None) -> DataFrame:
+    """Frequent values of categorical columns; histograms and quantiles of numeric ones."""
+    parts = [profile_top_values(df, c, k) for c in categorical]
+    for c in numeric:
+        parts.append(profile_histogram(df, c, bins))
+        parts.append(profile_quantiles(df, c, quantiles or {"p50": 0.5}))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -107,3 +107,34 @@ def publish_audited(df: DataFrame, name: str, audits: Sequence[Audit], workspace
     else:
         published = spark.createDataFrame([], df.schema)
     return passed, report, published
+
+
+def build_medallion(raw: DataFrame, clean: Callable[[DataFrame], DataFrame],
+                    aggregate: Callable[[DataFrame], DataFrame], grain: Sequence[str],
+                    workspace: str, name: str) -> tuple[bool, DataFrame, DataFrame]:
+    """Raw, then a cleaned staging table, then an aggregated gold table audited on its
+    grain before it is published as ``analytics.<name>``."""
+    from vetted.operators.audits import not_null, unique_combination
+    staging = materialize_full(clean(raw), f"{workspace.rstrip('/')}/staging/{name}")
+    gold = aggregate(staging)
+    return publish_audited(gold, f"analytics.{name}",
+                           [not_null("grain_not_null", list(grain)),
+                            unique_combination("grain_unique", grain)], workspace)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
+                      cluster_by: Sequence[str] = (), descriptions: dict[str, str] | None = None,
+                      partitions: int | None = None) -> DataFrame:
+    """Write with a partition and clustering layout, keeping column descriptions.
+
+    Rows are range-partitioned on (partition, cluster) columns, so a large
+    partition value is split over several tasks, then sorted by the cluster
+    columns inside each file.
+    """
+    for c, text in (descriptions or {}).items():
+        df = df.withMetadata(c, {"comment": text})
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*partition_by, *cluster_by]
+    laid_out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    laid_out.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.parquet(path)

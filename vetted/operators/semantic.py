@@ -249,3 +249,15 @@ def stock_aggregate(df: DataFrame, measures: Sequence[Measure], group: Sequence[
     d = first_per_key(d, [*time_keys, *m.entity], order)
     flats = [Measure(x.name, x.type, x.expr, x.filters) for x in measures]
     return d.groupBy(*group).agg(*[f.aggregate().alias(f.name) for f in flats])
+
+
+def slice_by(model: SemanticModel, measures: Sequence[str], dimensions: Sequence[str]) -> DataFrame:
+    """Measures grouped by identifier or categorical dimensions."""
+    return semantic_query(model, measures, dimensions)
+
+
+def metric_series(model: SemanticModel, measure: str, ts: str, granularity: str,
+                  dimensions: Sequence[str] = ()) -> DataFrame:
+    """A measure over time: one row per (period, dimensions) with data; empty periods
+    are not filled."""
+    return semantic_query(model, [measure], dimensions, time=(ts, granularity, None, None))

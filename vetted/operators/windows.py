@@ -124,3 +124,12 @@ def running_by_entity(df: DataFrame, entity: str, ts: str, tie: str, value: str,
 def preview(df: DataFrame, limit: int, order_by: Sequence[Column] | None = None) -> DataFrame:
     """The first ``limit`` rows; with ``order_by`` a repeatable distributed top-k."""
     return (df.orderBy(*order_by) if order_by else df).limit(limit)
+
+
+def window_model(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
+    """Add window-function columns (``rank``, ``lag``, framed sums...) to a model.
+
+    The windows must be partitioned; an unpartitioned window runs in one task,
+    use ``global_row_number`` or ``ntile_score`` for whole-table ranks.
+    """
+    return df.select("*", *[e.alias(n) for n, e in exprs.items()])

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetted.functions.columns import clean_code, order_day
-from vetted.operators.publish import materialize_managed, new_version_path, write_table
+from vetted.operators.publish import (
+    materialize_managed, new_version_path, write_partitioned, write_table,
+)
 from vetted.plans.common import orders, raw
 from vetted.session import new_workspace
 
@@ -102,12 +104,6 @@ def partitioned_order_write(spark: SparkSession, base: str, workspace: str | Non
     Every column carries its description in the schema metadata.
     """
     ws = workspace or new_workspace(spark, "orders-by-month")
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cur = orders(spark, base).withColumn("order_month", F.trunc(order_day(), "month"))
-    for c, text in ORDER_DESCRIPTIONS.items():
-        cur = cur.withMetadata(c, {"comment": text})
-    laid_out = (cur.repartitionByRange(n, "order_month", "customer_id")
-                .sortWithinPartitions("order_month", "customer_id"))
-    path = new_version_path(f"{ws}/orders_by_month")
-    laid_out.write.partitionBy("order_month").parquet(path)
-    return spark.read.parquet(path)
+    return write_partitioned(cur, new_version_path(f"{ws}/orders_by_month"), ["order_month"],
+                             ["customer_id"], ORDER_DESCRIPTIONS, partitions)

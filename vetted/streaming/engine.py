@@ -60,3 +60,10 @@ def run_available(stream: DataFrame, checkpoint: str,
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
+
+
+def stream_refresh(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None],
+                   checkpoint: str) -> None:
+    """Feed an incremental model from a stream: ``apply_batch(batch, epoch)`` runs for
+    each micro-batch of what is available now; it must be idempotent per epoch."""
+    run_available(stream, checkpoint, apply_batch)
