@@ -163,3 +163,22 @@ def test_quality_rules_match_direct_computation(spark, sf001):
     assert {r["severity"] for n, r in got.items() if got[n]["dimension"] in ("consistency", "uniqueness")} == {"high"}
     assert set(got) == {"customer_present", "date_accuracy", "refund_valid", "product_known", "version_unique",
                         "load_fresh", "currency_format", "day_coverage"}
+
+
+def test_history_stream_resumes_when_more_files_land(spark, odd, tmp_path):
+    from vetted.operators.history import scd2_by_time
+    from vetted.plans.history import BY_TIME_COLUMNS
+    feed = spark.read.parquet(f"{odd}/customer_updates.parquet").withColumn(
+        "_m", F.date_format("batch_date", "yyyy-MM"))
+    months = sorted(r[0] for r in feed.select("_m").distinct().collect())
+    half = months[: len(months) // 2]
+    src = str(tmp_path / "src")
+    _land(spark, feed.where(F.col("_m").isin(half)), src, "_m")
+    root = str(tmp_path / "h")
+    first = stream_customers.customer_history_stream(spark, f"{src}/*", root, max_files_per_trigger=5)
+    assert first.count() > 0
+    rest = feed.where(~F.col("_m").isin(half))
+    for i, m in enumerate(sorted(r[0] for r in rest.select("_m").distinct().collect())):
+        rest.where(F.col("_m") == m).coalesce(1).write.parquet(f"{src}/g{i:03d}")
+    out = stream_customers.customer_history_stream(spark, f"{src}/*", root, max_files_per_trigger=5)
+    assert _same(out, scd2_by_time(feed.drop("_m"), "customer_id", "updated_at", BY_TIME_COLUMNS))
