@@ -190,14 +190,15 @@ COVERAGE_REGIONS = ("north", "south", "east", "west", "central")
 def install_coverage(spark: SparkSession, base: str, start: str = "2025-01-01",
                      end: str = "2026-07-01", regions=COVERAGE_REGIONS) -> DataFrame:
     """Share of expected (region, day) slots with install data."""
-    inst = raw(spark, base, "installs")
+    # A range on the raw timestamp, so the scan skips row groups outside it.
+    inst = raw(spark, base, "installs").where(
+        (F.col("install_ts") >= F.lit(start).cast("timestamp_ntz"))
+        & (F.col("install_ts") < F.lit(end).cast("timestamp_ntz")))
     present = (inst.select(clean_code("region").alias("region"), day_of("install_ts").alias("day"))
                .where(F.col("region").isin(*regions)).distinct())
     days = F.sequence(F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1))
     expected_days = F.size(days)
-    per_region = present.where((F.col("day") >= F.lit(start).cast("date"))
-                               & (F.col("day") < F.lit(end).cast("date"))) \
-        .groupBy("region").agg(F.count(F.lit(1)).alias("covered_days"))
+    per_region = present.groupBy("region").agg(F.count(F.lit(1)).alias("covered_days"))
     slots = spark.createDataFrame([(r,) for r in regions], "region string")
     out = slots.join(per_region, "region", "left")
     return out.select("region", expected_days.cast("bigint").alias("expected_days"),
