@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetted.functions.columns import clean_code
+from vetted.functions.columns import clean_code, order_day
 from vetted.operators.dedup import current_orders
 from vetted.plans.common import customer_attributes, product_categories
 from vetted.plans.sales import daily_sales_frame, enrich_orders
@@ -68,24 +68,39 @@ def daily_sales_stream(spark: SparkSession, source_dir: str, base: str, root: st
                        max_files_per_trigger: int = 1) -> DataFrame:
     """Keep daily sales current from landed order versions.
 
-    Each micro-batch merges into the order state (latest version per order),
-    then rewrites daily sales from it: a late version moves its amount out of
-    its old group.  ``base`` holds the static customer and product tables.
+    Each micro-batch merges into the order state (latest version per order).
+    Only the dates whose groups can change - the old and the new date of
+    every order in the batch - are recomputed from the state; the other days
+    are carried over from the previous version of the table.  A late version
+    thus moves its amount out of its old group.  ``base`` holds the static
+    customer and product tables.
     """
     log = EpochLog(spark, root)
     customers = customer_attributes(spark, base)
     products = product_categories(spark, base)
+    day = order_day().cast("timestamp_ntz")
 
     def process(batch: DataFrame, epoch: int) -> None:
         if log.committed(epoch):
             return
         prev = log.latest("orders")
+        prev_sales = log.latest("daily_sales")
         state = spark.read.schema(ORDER_SCHEMA).parquet(prev) if prev else None
         orders_path = new_path(root, "orders", epoch)
         merge_latest(state, batch).write.parquet(orders_path)
         merged = spark.read.schema(ORDER_SCHEMA).parquet(orders_path)
+        touched = batch.select("order_id").distinct()
+        days = merged.join(touched, "order_id", "left_semi").select(day.alias("date"))
+        if state is not None:
+            days = days.union(state.join(touched, "order_id", "left_semi").select(day.alias("date")))
+        affected = days.distinct()
+        changed_orders = merged.withColumn("date", day).join(affected, "date", "left_semi").drop("date")
+        revised = daily_sales_frame(enrich_orders(changed_orders, customers, products))
+        if prev_sales:
+            kept = spark.read.parquet(prev_sales).join(affected, "date", "left_anti")
+            revised = kept.unionByName(revised)
         sales_path = new_path(root, "daily_sales", epoch)
-        daily_sales_frame(enrich_orders(merged, customers, products)).write.parquet(sales_path)
+        revised.write.parquet(sales_path)
         log.commit(epoch, {"orders": orders_path, "daily_sales": sales_path})
 
     run_available(file_stream(spark, source_dir, ORDER_SCHEMA, max_files_per_trigger),
