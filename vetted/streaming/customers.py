@@ -20,8 +20,9 @@ def customer_history_stream(spark: SparkSession, source_dir: str, root: str,
 
     The state is the deduplicated feed (one row per customer and update
     time, smallest values winning); a late change simply takes its place in
-    the state and splits the version that covered it when the history is
-    rewritten from the state.  Both are written as new versions per batch.
+    the state and splits the version that covered it when that customer's
+    history is rebuilt from the state.  Only customers present in a batch are
+    rebuilt; both tables are written as new versions per batch.
     """
     log = EpochLog(spark, root)
     cols = ["customer_id", "updated_at", *BY_TIME_COLUMNS]
@@ -36,8 +37,16 @@ def customer_history_stream(spark: SparkSession, source_dir: str, root: str,
         state_path = new_path(root, "state", epoch)
         dedupe_feed(rows, "customer_id", "updated_at", BY_TIME_COLUMNS).write.parquet(state_path)
         state = spark.read.schema(STATE_SCHEMA).parquet(state_path)
+        # Only customers in this batch can change; the others keep their versions.
+        touched = batch.select("customer_id").distinct()
+        revised = scd2_by_time(state.join(touched, "customer_id", "left_semi"),
+                               "customer_id", "updated_at", BY_TIME_COLUMNS)
+        prev_history = log.latest("history")
+        if prev_history:
+            kept = spark.read.parquet(prev_history).join(touched, "customer_id", "left_anti")
+            revised = kept.unionByName(revised)
         hist_path = new_path(root, "history", epoch)
-        scd2_by_time(state, "customer_id", "updated_at", BY_TIME_COLUMNS).write.parquet(hist_path)
+        revised.write.parquet(hist_path)
         log.commit(epoch, {"state": state_path, "history": hist_path})
 
     run_available(file_stream(spark, source_dir, FEED_SCHEMA, max_files_per_trigger),
