@@ -29,8 +29,15 @@ def merge_latest(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     The rule depends only on the rows, not on their arrival, so batch
     boundaries, restarts and replays cannot change the result.
     """
-    rows = batch if state is None else state.unionByName(batch)
-    return current_orders(rows)
+    if state is None:
+        return current_orders(batch)
+    # Orders absent from the batch keep their state row; only the touched
+    # orders are re-decided, from their state row and their new versions.
+    touched = batch.select(F.col("order_id").alias("_id")).distinct()
+    hit = state["order_id"].eqNullSafe(touched["_id"])
+    kept = state.join(touched, hit, "left_anti")
+    changed = current_orders(state.join(touched, hit, "left_semi").unionByName(batch))
+    return kept.unionByName(changed)
 
 
 def orders_stream_refresh(spark: SparkSession, source_dir: str, root: str,
