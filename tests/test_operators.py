@@ -320,3 +320,20 @@ def test_named_building_blocks(spark, tmp_path):
     rows_ = spark.createDataFrame([(1, D(2024, 1, 1)), (2, D(2024, 1, 2))], "v int, d date")
     assert incremental_by_time_range(rows_, t, "2024-01-01", "2024-01-03").count() == 2
     assert restate(lambda s, e: rows_.where("v = 1"), t, "2024-01-01", "2024-01-03").count() == 1
+
+
+def test_hot_keys_find_the_large_customer(spark, sf001):
+    from vetted.operators.joins import hot_keys
+    raw = spark.read.parquet(f"{sf001}/raw_orders.parquet")
+    hot = {r["customer_id"] for r in hot_keys(raw, "customer_id", share=0.05, fraction=0.2).collect()}
+    assert 1001 in hot and len(hot) <= 20
+
+
+def test_first_per_key_with_a_key_holding_a_third_of_the_rows(spark):
+    big = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"),
+        F.col("id").alias("v"))
+    out = first_per_key(big, ["k"], [desc("v")])
+    # 20,000 ids not divisible by 3 are their own keys; id 7 shares the hot key 7.
+    assert out.count() == 20000
+    assert out.where("k = 7").first()["v"] == 29997
