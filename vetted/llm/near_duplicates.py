@@ -19,6 +19,7 @@ from vetted.llm.common import words_of
 from vetted.session import new_workspace
 
 SHINGLE = 5
+_MORE = 3
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -128,17 +129,24 @@ def band_keys(bands: int, rows: int):
 
 def bag_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     """Weighted Jaccard similarity of two texts' shingle multisets, from their words' codes."""
-    out = np.empty(len(a))
-    for i in range(len(a)):
-        bags = []
-        for side in (a, b):
-            codes = side[i].values.to_numpy()
-            bags.append(np.unique(shingles(codes, np.array([0, len(codes)]))[1], return_counts=True))
-        (x, n), (y, m) = bags
-        _, at, to = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-        both = np.minimum(n[at], m[to]).sum()
-        out[i] = both / max(1, n.sum() + m.sum() - both)
-    return pa.array(out)
+    pairs, parts = [], []
+    for side in (a, b):
+        ends = side.offsets.to_numpy().astype(np.int64)
+        pair, part = shingles(side.flatten().to_numpy(), ends - ends[0])
+        pairs.append(pair)
+        parts.append(part)
+    second = np.repeat([0, 1], [len(pairs[0]), len(pairs[1])])
+    pair, part = np.concatenate(pairs), np.concatenate(parts)
+    if not len(pair):
+        return pa.array(np.zeros(len(a)))
+    order = np.lexsort((part, pair))
+    pair, part, second = pair[order], part[order], second[order]
+    first = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (part[1:] != part[:-1])))
+    count = np.diff(np.append(first, len(pair)))
+    of_b = np.add.reduceat(second, first)
+    both = np.bincount(pair[first], np.minimum(of_b, count - of_b), len(a))
+    every = np.bincount(pair, minlength=len(a))
+    return pa.array(both / np.maximum(every - both, 1))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -178,9 +186,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int
     without a ``doc_id`` get the class of their text, if another row names one.
 
     Texts of equal words are one node.  In each band's groups, every member is
-    compared with the group's first; then, while a group holds members of
-    different classes, the first leaves and the next takes its place.  So no
-    link within a group is lost, and no group is paired out or kept in one task.
+    compared with one of them, the leader.  That joins most groups to one class.  The
+    members outside a group's largest class are then compared with a few more, half
+    of them from that class.  A document shares about eight groups with each near
+    copy, with another choice in every group, so a class is found through any of
+    its many links while the comparisons stay in proportion to the documents.
     """
     spark = docs.sparkSession
     keep, overlap = band_keys(bands, rows), F.arrow_udf(bag_similarity, "double")
@@ -201,24 +211,32 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int
                                        "doc_id", "left_semi") \
         .dropDuplicates(["doc_id"]).write.parquet(folder)
     texts = spark.read.parquet(folder).select("doc_id", _codes(F.col("text")).alias("codes"))
-    links = spark.createDataFrame([], "a bigint, b bigint")
-    classes = spark.createDataFrame([], "node bigint, component bigint")
-    while not members.isEmpty():
-        first = members.groupBy("key").agg(F.min("node").alias("first"))
-        rest = members.join(first, "key").where("node <> first").checkpoint()
-        pairs = rest.select("first", "node").distinct()
-        pairs = _with_class(_with_class(pairs, "first", classes), "node", classes) \
-            .where("first_class <> node_class").select("first", "node")
-        both = pairs.join(texts.withColumnRenamed("codes", "node_codes"), pairs["node"] == texts["doc_id"]) \
-            .drop("doc_id").join(texts, F.col("first") == F.col("doc_id"))
-        new = both.where(overlap("codes", "node_codes") >= similarity) \
-            .select(F.col("first").alias("a"), F.col("node").alias("b"))
-        links = links.union(new).checkpoint()
-        classes = connected_components(links)
-        known = _with_class(rest.select("key", "node"), "node", classes)
-        mixed = known.groupBy("key").agg(F.min("node_class").alias("low"), F.max("node_class").alias("high")) \
-            .where("low < high").select("key")
-        members = known.join(mixed, "key").select("key", "node").checkpoint()
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(texts.withColumnRenamed("codes", "b_codes"), pairs["b"] == texts["doc_id"]) \
+            .drop("doc_id").join(texts, F.col("a") == F.col("doc_id"))
+        return both.where(overlap("codes", "b_codes") >= similarity).select("a", "b").checkpoint()
+
+    # A leader per group, drawn anew in each, so that a document meets many of its near copies.
+    leaders = members.groupBy("key").agg(F.min_by("node", F.xxhash64("key", "node")).alias("leader"))
+    links = linked(members.join(leaders, "key").where("node <> leader").select(
+        F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
+    classes = connected_components(links)
+    # Who is outside its group's largest class meets further members, others in each group.
+    known = _with_class(members, "node", classes)
+    sizes = known.groupBy("key", "node_class").agg(
+        F.count(F.lit(1)).alias("n"), *[F.min_by("node", F.xxhash64("key", "node", F.lit(i))).alias(f"m{i}")
+                                        for i in range(_MORE)])
+    mixed = sizes.groupBy("key").agg(
+        F.max_by("node_class", F.struct("n", "node_class")).alias("most"), F.count(F.lit(1)).alias("classes"),
+        *[F.min_by(f"m{i}", F.xxhash64("key", f"m{i}", F.lit(i))).alias(f"m{i}") for i in range(_MORE)],
+        *[F.max_by(f"m{i}", F.struct("n", "node_class")).alias(f"m{i + _MORE}") for i in range(_MORE)]) \
+        .where("classes > 1")
+    left = linked(known.join(mixed, "key").where("node_class <> most").select("node", F.explode(F.array(
+        *[f"m{i}" for i in range(2 * _MORE)])).alias("other")).where("node <> other").select(
+        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+    if not left.isEmpty():
+        classes = connected_components(links.union(left))
     named = _with_class(nodes.where("node IS NOT NULL"), "node", classes)
     return signed.select("doc_id", "print").join(
         named.select("print", F.col("node_class").alias("class_id")), "print", "left") \
