@@ -12,10 +12,15 @@ from vetted.llm.near_duplicates import near_duplicate_classes
 from vetted.llm.packing import pack_documents
 from vetted.llm.quality_model import quality_score, train_quality_model
 from vetted.llm.quality_rules import MEASURES, kept_by, quality_ledger
+from vetted.llm.shards import balanced_shards
 from vetted.llm.source_mix import mix_sources
+from vetted.llm.toxicity import toxicity_score, train_toxicity_model
+from vetted.llm.vector_search import nearest_vectors
 
 #: A document counts as good from this score on.
 GOOD = 0.3
+#: A document counts as toxic from this score on.
+TOXIC = 0.7
 
 
 def held_out(folds: int, fold: int) -> Column:
@@ -61,3 +66,25 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     return pack_documents(read_table(spark, base, "documents"), tokenizer_path()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
         "offset")
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity score of every document, from a model that never saw a third of the labels."""
+    docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
+    apart = held_out(3, 1)
+    weights, model = train_toxicity_model(docs, labels.where(~apart))
+    return docs.select("doc_id", apart.alias("held_out"),
+                       toxicity_score(weights, model, F.col("text")).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """The shard and slot of every document; the shards' counts differ by one at most."""
+    return balanced_shards(read_table(spark, base, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector."""
+    return nearest_vectors(read_table(spark, base, "embeddings"))
