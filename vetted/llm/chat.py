@@ -56,10 +56,12 @@ def format_conversations(messages: DataFrame, branches: int = 1, learn: str = "a
     while not reach.where("up IS NOT NULL").isEmpty():
         above = reach.select("conv_id", F.col("node").alias("up"), F.col("up").alias("next"),
                              F.col("path").alias("before"), F.col("score").alias("earlier"))
-        reach = reach.join(above, ["conv_id", "up"], "left").select(
+        # Paths that have reached the root stay as they are.
+        longer = reach.where("up IS NOT NULL").join(above, ["conv_id", "up"], "left").select(
             "conv_id", "node", F.col("next").alias("up"),
             F.when(F.col("before").isNull(), F.col("path")).otherwise(F.concat("before", "path")).alias("path"),
-            (F.col("score") + F.coalesce("earlier", F.lit(0.0))).alias("score")).checkpoint()
+            (F.col("score") + F.coalesce("earlier", F.lit(0.0))).alias("score"))
+        reach = reach.where("up IS NULL").select(longer.columns).union(longer).checkpoint()
     answered = messages.where("parent IS NOT NULL").select("conv_id", F.col("parent").alias("node")).distinct()
     ranked = Window.partitionBy("conv_id").orderBy(F.desc("score"), "node")
     leaves = reach.join(answered, ["conv_id", "node"], "left_anti") \
