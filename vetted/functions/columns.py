@@ -125,7 +125,7 @@ def padded_key(parts: list[tuple[Column, int]]) -> Column:
     pieces, valid = [], F.lit(True)
     for col, width in parts:
         v = F.trim(col)
-        ok = v.isNotNull() & v.rlike(f"^[0-9]{{1,{width}}}$")
+        ok = v.isNotNull() & v.rlike(f"^[0-9]{{1,{width}}}\\z")
         valid = valid & ok
         pieces.append(F.lpad(v, width, "0"))
     return F.when(valid, F.concat(*pieces))

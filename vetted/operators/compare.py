@@ -83,7 +83,7 @@ def check_contract(df: DataFrame, contract: Sequence[tuple[str, str, bool]]) ->
         if not present:
             rows.append(F.struct(F.lit(name).alias("column_name"), F.lit(typ).alias("expected_type"),
                                  F.lit(None).cast("string").alias("actual_type"),
-                                 F.lit(False).alias("present"), F.lit(None).cast("boolean").alias("type_ok"),
+                                 F.lit(False).alias("present"), F.lit(False).alias("type_ok"),
                                  F.lit(None).cast("bigint").alias("null_violations"),
                                  F.lit(None).cast("bigint").alias("bad_values")))
             continue

@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vetted.operators.joblog import log_entries
 from vetted.operators.dedup import SortKey, first_per_key
 
 
@@ -57,10 +58,8 @@ class PartitionedTable:
     def _written_days(self, path: str) -> list[str]:
         """Partition values present in a written folder (from its file listing)."""
         pat = re.compile(rf"/{re.escape(self.partition_col)}=([^/]+)/")
-        try:
-            files = self.spark.read.parquet(path).inputFiles()
-        except Exception:
-            return []
+        # With a schema given, a run without rows reads as no files.
+        files = self.spark.read.schema("_any int").parquet(path).inputFiles()
         return sorted({m.group(1) for f in files if (m := pat.search(f))})
 
     def replace_range(self, rows: DataFrame, start, end) -> str:
@@ -105,11 +104,7 @@ class IntervalLog:
         self.spark, self.path = spark, path
 
     def completed(self) -> list:
-        try:
-            df = self.spark.read.schema(self.SCHEMA).parquet(self.path)
-        except Exception:
-            return []
-        return df.orderBy("finished_at").collect()
+        return log_entries(self.spark, self.path, self.SCHEMA, "finished_at")
 
     def record(self, start, end, run_path: str) -> None:
         row = [(dt.date.fromisoformat(_date_literal(start)), dt.date.fromisoformat(_date_literal(end)),
@@ -153,7 +148,7 @@ def run_intervals(table: PartitionedTable, log: IntervalLog,
 class VersionedTable:
     """A keyed table where each applied batch writes a complete new version."""
 
-    LOG_SCHEMA = "batch string, version_path string, applied_at timestamp_ntz"
+    LOG_SCHEMA = "version bigint, batch string, version_path string, applied_at timestamp_ntz"
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
@@ -161,11 +156,7 @@ class VersionedTable:
         self._latest: str | None = None
 
     def applied(self) -> list:
-        try:
-            return (self.spark.read.schema(self.LOG_SCHEMA).parquet(self.log_path)
-                    .orderBy("applied_at").collect())
-        except Exception:
-            return []
+        return log_entries(self.spark, self.log_path, self.LOG_SCHEMA, "version")
 
     def current(self) -> DataFrame:
         if self._latest is None:
@@ -178,7 +169,7 @@ class VersionedTable:
     def commit(self, df: DataFrame, batch: str) -> str:
         path = f"{self.root}/v-{uuid.uuid4().hex[:12]}"
         df.write.parquet(path)
-        row = [(batch, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        row = [(len(self.applied()) + 1, batch, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(row, self.LOG_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(self.log_path)
         self._latest = path

@@ -87,17 +87,20 @@ def profile_histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
 
     Bin numbers are computed with exact integer arithmetic on the decimal
     values (scaled to whole units of their last digit), so edges never move
-    by floating-point error.  Empty bins are reported with count 0.
+    by floating-point error; floating-point columns are binned as they are, without NaN.  Empty bins are reported with count 0.
     """
     dtype = dict(df.dtypes)[column]
+    fraction = dtype in ("float", "double")
     scale = int(dtype.split(",")[1].rstrip(")")) if dtype.startswith("decimal") else 0
     unit = 10 ** scale
-    v = (F.col(column) * unit).cast("bigint") if scale else F.col(column).cast("bigint")
-    vals = df.select(v.alias("_x")).where(F.col("_x").isNotNull())
+    v = (F.col(column) * unit).cast("bigint") if scale else F.col(column).cast(
+        "double" if fraction else "bigint")
+    vals = df.select(v.alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan(F.col("_x").cast("double")))
     bounds = vals.agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi")).withColumn("_k", F.lit(1))
     span = F.col("_hi") - F.col("_lo")
     b = F.when(span == 0, F.lit(bins)).otherwise(
-        F.least(F.expr(f"(_x - _lo) * {bins} div (_hi - _lo)") + 1, F.lit(bins)))
+        F.least(F.expr(f"bigint(floor((_x - _lo) / (_hi - _lo) * {bins}))" if fraction else
+                      f"(_x - _lo) * {bins} div (_hi - _lo)") + 1, F.lit(bins)))
     binned = vals.withColumn("_k", F.lit(1)).join(F.broadcast(bounds), "_k") \
         .groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     all_bins = bounds.select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))

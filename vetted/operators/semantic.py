@@ -65,6 +65,8 @@ class Measure:
             raise ValueError(f"unknown measure type {self.type!r}")
         if self.type != "count" and self.expr is None:
             raise ValueError(f"measure {self.name!r} of type {self.type} needs an expression")
+        if self.filters and self.type in ("number", "string", "time", "boolean"):
+            raise ValueError(f"measure {self.name!r}: put the filter inside its aggregate expression")
         if self.behaviour == "stock":
             if not (self.time_dimension and self.period_grain):
                 raise ValueError("a stock needs time_dimension, period_treatment and period_grain")
@@ -77,7 +79,7 @@ class Measure:
         for f in self.filters:
             cond = f if cond is None else (cond & f)
         e = self.expr
-        if cond is not None and e is not None and self.type not in ("number", "string", "time", "boolean"):
+        if cond is not None and e is not None:
             e = F.when(cond, e)
         t = self.type
         if t == "count":

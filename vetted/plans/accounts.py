@@ -25,8 +25,8 @@ def account_population(accounts: DataFrame) -> DataFrame:
 def account_keys(accounts: DataFrame) -> DataFrame:
     """Adds ``account_key`` (NULL when a part is missing or invalid) and ``reject_reason``."""
     site, cust = F.trim("site"), F.trim("customer_no")
-    ok_site = site.rlike(f"^[0-9]{{1,{SITE_WIDTH}}}$")
-    ok_cust = cust.rlike(f"^[0-9]{{1,{CUSTOMER_NO_WIDTH}}}$")
+    ok_site = site.rlike(f"^[0-9]{{1,{SITE_WIDTH}}}\\z")
+    ok_cust = cust.rlike(f"^[0-9]{{1,{CUSTOMER_NO_WIDTH}}}\\z")
     reason = (F.when(site.isNull(), F.lit("site is null"))
               .when(~ok_site, F.lit("site is not 1 to 4 digits"))
               .when(cust.isNull(), F.lit("customer_no is null"))

@@ -119,8 +119,9 @@ def load_days(spark: SparkSession, base: str) -> list[dt.date]:
     return [r["lo"] + dt.timedelta(days=i) for i in range((r["hi"] - r["lo"]).days + 1)]
 
 
-def load_day_batches(spark: SparkSession, base: str, days_per_batch: int = 1):
-    """Batches of raw orders by UTC day of ``loaded_at``, in day order.
+def load_day_batches(spark: SparkSession, base: str, days_per_batch: int = 1,
+                     after: dt.date | None = None):
+    """Batches of raw orders by UTC day of ``loaded_at``, in day order, behind the day ``after``.
 
     Each batch reads its rows with a range predicate on ``loaded_at``, which
     reaches the Parquet scan.  ``days_per_batch`` > 1 applies several pending
@@ -128,7 +129,7 @@ def load_day_batches(spark: SparkSession, base: str, days_per_batch: int = 1):
     load day always wins.
     """
     o = raw(spark, base, "raw_orders")
-    days = load_days(spark, base)
+    days = [d for d in load_days(spark, base) if after is None or d > after]
     for i in range(0, len(days), days_per_batch):
         first, last = days[i], days[min(i + days_per_batch, len(days)) - 1]
         lo = F.lit(f"{first.isoformat()} 00:00:00").cast("timestamp_ntz")
@@ -160,10 +161,12 @@ def orders_current_upsert(spark: SparkSession, base: str, workspace: str | None
     """
     ws = workspace or new_workspace(spark, "upsert")
     table = VersionedTable(spark, f"{ws}/orders_current", ORDER_COLUMNS)
+    # Continue behind the last load day applied, whatever the batches were then.
+    last = max((dt.date.fromisoformat(r["batch"].split("..")[1]) for r in table.applied()), default=None)
     order = ([desc("_load_day")] if days_per_batch > 1 else []) + list(BATCH_ORDER)
 
     def batches():
-        for name, rows in load_day_batches(spark, base, days_per_batch):
+        for name, rows in load_day_batches(spark, base, days_per_batch, last):
             if days_per_batch > 1:
                 rows = first_per_key(rows, ["order_id"], order).drop("_load_day")
             yield name, rows

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from vetted.operators import audits as A
 from vetted.operators.dedup import asc, first_per_key
 from vetted.operators.history import replay_by_column, scd2_by_column, scd2_by_time
+from vetted.operators.joblog import log_entries
 from vetted.operators.publish import new_version_path, write_table
 from vetted.plans.common import raw
 from vetted.operators.audits import AuditFailed
@@ -65,11 +66,7 @@ class ReplayLog:
         self.spark, self.path = spark, f"{root}/_applied"
 
     def entries(self) -> list:
-        try:
-            return (self.spark.read.schema(self.SCHEMA).parquet(self.path)
-                    .orderBy("applied_at").collect())
-        except Exception:
-            return []
+        return log_entries(self.spark, self.path, self.SCHEMA, "last_batch")
 
     def record(self, last_batch: dt.date, open_path: str, closed_path: str) -> None:
         row = [(last_batch, open_path, closed_path,

@@ -152,7 +152,7 @@ def order_status_validity(spark: SparkSession, base: str) -> DataFrame:
              .alias("normalized_share"))
 
 
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 
 def email_conformity(spark: SparkSession, base: str) -> DataFrame:
@@ -324,7 +324,7 @@ def orders_quality_rules(products: DataFrame, as_of: str) -> list[C.Rule]:
                micros_between(F.max("loaded_at"), as_of_ts) / F.lit(3.6e9),
                gt(24), gt(72)),
         C.Rule("currency_format", "conformity",
-               C.share(~F.col("currency").rlike("^[A-Z]{3}$"), F.col("currency").isNotNull()),
+               C.share(~F.col("currency").rlike(r"^[A-Z]{3}\z"), F.col("currency").isNotNull()),
                gt(0), gt(0.05)),
         C.Rule("day_coverage", "coverage", day_coverage, lt(1), lt(0.95)),
     ]

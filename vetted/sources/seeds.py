@@ -50,7 +50,7 @@ def read_seed(spark: SparkSession, path: str, columns: list[SeedColumn],
     body = numbered.where((F.col("line_no") > 1) & (F.trim(F.col("line")) != ""))
     schema = ", ".join(f"`{c.name}` string" for c in columns) + ", _corrupt string"
     parsed = body.select("line_no", "line", F.from_csv(
-        "line", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}).alias("p"))
+        "line", schema, {"mode": "PERMISSIVE", "escape": '"', "nullValue": "\0", "columnNameOfCorruptRecord": "_corrupt"}).alias("p"))
     reason = F.when(F.col("p._corrupt").isNotNull(), F.lit("wrong number of fields"))
     typed = []
     for c in columns:

@@ -8,6 +8,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vetted.operators.joblog import log_entries
+
 
 def file_stream(spark: SparkSession, source_dir: str, schema: str,
                 max_files_per_trigger: int = 1) -> DataFrame:
@@ -25,11 +27,7 @@ class EpochLog:
         self.spark, self.path = spark, f"{root.rstrip('/')}/_epochs"
 
     def entries(self) -> list:
-        try:
-            return (self.spark.read.schema(self.SCHEMA).parquet(self.path)
-                    .orderBy("committed_at").collect())
-        except Exception:
-            return []
+        return log_entries(self.spark, self.path, self.SCHEMA, "epoch", "committed_at")
 
     def committed(self, epoch: int) -> bool:
         return any(e["epoch"] == epoch for e in self.entries())
