@@ -43,10 +43,10 @@ def test_backfill_resumes_and_equals_full_build(spark, sf001, tmp_path):
     assert _same(resumed, full)
 
 
-def test_upsert_per_load_day_equals_catch_up_and_set_based(spark, sf001, tmp_path):
+def test_resumed_upsert_equals_one_pass(spark, sf001, tmp_path):
     ws = str(tmp_path / "upsert")
-    facts.orders_current_upsert(spark, sf001, workspace=ws, days_per_batch=1, stop_after=25)
-    resumed = facts.orders_current_upsert(spark, sf001, workspace=ws, days_per_batch=40)
+    facts.orders_current_upsert(spark, sf001, workspace=ws, stop_after=25)
+    resumed = facts.orders_current_upsert(spark, sf001, workspace=ws)
     set_based = facts.current_by_last_load(spark.read.parquet(f"{sf001}/raw_orders.parquet"))
     assert _same(resumed, set_based)
 

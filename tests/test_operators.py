@@ -14,7 +14,7 @@ from vetted.operators import checks as C
 from vetted.operators.compare import compare_to_expected, diff_tables
 from vetted.operators.dedup import asc, desc, first_per_key
 from vetted.operators.history import scd2_by_column, scd2_by_time
-from vetted.operators.incremental import PartitionedTable, VersionedTable, apply_batches, upsert
+from vetted.operators.incremental import LoadedTable, PartitionedTable, upsert
 from vetted.operators.joins import semantic_join, threshold_bucket
 from vetted.operators.models import python_model, sql_model
 from vetted.operators.semantic import Measure, SemanticModel, measure_ratio, measure_sum, semantic_query
@@ -102,13 +102,29 @@ def test_upsert_replaces_whole_rows_and_resolves_batch_duplicates(spark, tmp_pat
     batch = spark.createDataFrame([(2, "c", 1), (2, "d", 2), (3, "e", 1)], "key int, value string, seq int")
     out = upsert(target, batch.select("key", "value", "seq"), ["key"], [desc("seq")])
     assert rows(out, "key", "value") == [(1, "a"), (2, "d"), (3, "e")]
-    vt = VersionedTable(spark, str(tmp_path / "vt"), "key int, value string")
-    b1 = spark.createDataFrame([(1, "a"), (2, "b")], "key int, value string")
-    b2 = spark.createDataFrame([(2, "d"), (3, "e")], "key int, value string")
-    apply_batches(vt, [("1", b1)], ["key"], [asc("value")])
-    apply_batches(vt, [("1", b1), ("2", b2)], ["key"], [asc("value")])  # batch 1 is skipped
-    assert rows(vt.current(), "key", "value") == [(1, "a"), (2, "d"), (3, "e")]
-    assert [e["batch"] for e in vt.applied()] == ["1", "2"]
+
+
+def test_loaded_table_has_a_version_per_day(spark, tmp_path):
+    days = [D(2024, 1, 1), D(2024, 1, 2), D(2024, 1, 4)]
+    loads = spark.createDataFrame(
+        [(1, "a", days[0]), (2, "b", days[0]), (2, "d", days[1]), (2, "c", days[1]), (3, "e", days[2])],
+        "key int, value string, day date")
+    table = LoadedTable(spark, str(tmp_path / "t"), "key int, value string, day date", ["key"])
+    assert table.current().count() == 0
+    assert table.apply(loads, F.col("day"), [asc("value")], stop_after=1) == 1
+    assert rows(table.current(), "key", "value") == [(1, "a"), (2, "b")]
+    assert table.apply(loads, F.col("day"), [asc("value")]) == 2
+    assert table.apply(loads, F.col("day"), [asc("value")]) == 0  # nothing is left to apply
+    final = [(1, "a"), (2, "c"), (3, "e")]
+    assert rows(table.current(), "key", "value") == final
+    assert rows(table.current(days[0]), "key", "value") == [(1, "a"), (2, "b")]
+    assert rows(table.current(days[1]), "key", "value") == [(1, "a"), (2, "c")]
+    table.merge()
+    assert rows(table.current(), "key", "value") == final
+    assert rows(table.current(days[0]), "key", "value") == [(1, "a"), (2, "b")]
+    later = spark.createDataFrame([(1, "z", D(2024, 1, 5))], loads.schema)
+    table.apply(later, F.col("day"), [asc("value")])
+    assert rows(table.current(), "key", "value") == [(1, "z"), (2, "c"), (3, "e")]
 
 
 def test_history_by_time_and_by_column(spark):

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from vetted.functions.columns import padded_key
-from vetted.operators.incremental import VersionedTable
+from vetted.operators.dedup import asc
+from vetted.operators.incremental import LoadedTable
 from vetted.operators.profiling import profile_histogram
 from vetted.operators.semantic import Measure
 from vetted.plans import facts
@@ -14,21 +15,26 @@ from vetted.plans.quality import EMAIL_PATTERN
 
 
 def test_unreadable_log_stops_the_job(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "id bigint")
-    assert table.current().count() == 0  # never written
-    table.commit(spark.range(5), "1")
+    def table():
+        return LoadedTable(spark, str(tmp_path), "id bigint", ["id"])
+
+    assert table().current().count() == 0  # never written
+    day = F.lit("2024-01-01").cast("date")
+    table().apply(spark.range(5), day, [asc("id")])
     # Made up for the test: a damaged file among the log's.
-    (tmp_path / "_batches" / "part-99999-damaged.parquet").write_text("not a table")
+    (tmp_path / "_loads" / "part-99999-damaged.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        table().current()
     with pytest.raises(Exception):
-        VersionedTable(spark, str(tmp_path), "id bigint").current()
-    os.unlink(tmp_path / "_batches" / "part-99999-damaged.parquet")
-    assert VersionedTable(spark, str(tmp_path), "id bigint").current().count() == 5
+        table().apply(spark.range(9), day, [asc("id")])
+    os.unlink(tmp_path / "_loads" / "part-99999-damaged.parquet")
+    assert table().current().count() == 5
 
 
-def test_smaller_batches_never_bring_back_old_versions(spark, sf0001, tmp_path):
-    whole = facts.orders_current_upsert(spark, sf0001, str(tmp_path), days_per_batch=400)
+def test_runs_of_other_lengths_never_bring_back_old_versions(spark, sf0001, tmp_path):
+    whole = facts.orders_current_upsert(spark, sf0001, str(tmp_path))
     before = {tuple(r) for r in whole.select("order_id", "updated_at").collect()}
-    again = facts.orders_current_upsert(spark, sf0001, str(tmp_path), days_per_batch=50, stop_after=2)
+    again = facts.orders_current_upsert(spark, sf0001, str(tmp_path), stop_after=2)
     assert {tuple(r) for r in again.select("order_id", "updated_at").collect()} == before
 
 

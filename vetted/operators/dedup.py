@@ -65,11 +65,23 @@ def _rank_fields(df: DataFrame, keys: Sequence[SortKey]) -> list[Column]:
     return fields
 
 
-def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[SortKey]) -> DataFrame:
-    """One row per ``key``: the first in ``order``, then by all other columns."""
-    # The whole row is the last field, so it breaks any remaining tie.
-    winner = F.min(F.struct(*_rank_fields(df, order), F.struct(*df.columns).alias("row")))
-    return df.groupBy(*key).agg(winner.alias("_w")).select("_w.row.*")
+def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[SortKey],
+                  columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``key``: the first in ``order``, then by all other columns.
+
+    With ``columns`` only those are returned, and columns that cannot change their
+    values are never read: a column behind the last one wanted decides only between
+    rows that are equal in all of them.
+    """
+    used = df.columns
+    if columns is not None:
+        equal = {*key, *(k.column for k in order)}  # the same in all tied rows
+        last = max((i for i, c in enumerate(used) if c in columns and c not in equal), default=-1)
+        used = [c for i, c in enumerate(used) if c in columns or (i < last and c not in equal)]
+    # The row is the last field, so it breaks any remaining tie.
+    winner = F.min(F.struct(*_rank_fields(df, order), F.struct(*used).alias("row")))
+    out = df.groupBy(*key).agg(winner.alias("_w"))
+    return out.select("_w.row.*") if columns is None else out.select(*[f"_w.row.{c}" for c in columns])
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -82,13 +94,13 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 ORDER_VERSION_ORDER = (desc("updated_at"), desc("loaded_at"), asc("status"), asc("amount"))
 
 
-def current_orders(raw_orders: DataFrame) -> DataFrame:
+def current_orders(raw_orders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The shared embedded model of current orders: one row per order_id.
 
     It is inlined into each consumer (a function, not a catalog object), and
     applying it to its own output changes nothing.
     """
-    return first_per_key(raw_orders, ["order_id"], ORDER_VERSION_ORDER)
+    return first_per_key(raw_orders, ["order_id"], ORDER_VERSION_ORDER, columns)
 
 
 def deduplicate(df: DataFrame, key: Sequence[str], order_by: Sequence[SortKey]) -> DataFrame:

@@ -8,9 +8,9 @@ readable until the new data is complete, and nothing is ever deleted.
   partitions point at the folders of the runs that wrote them.  Replacing an
   interval writes the recomputed days once, repoints those partitions and
   unregisters the interval's days that came back empty.
-* ``VersionedTable``    - a keyed table rewritten as a new version per batch
-  (upsert).  A log of applied batches makes a stopped job resume from the
-  first unapplied batch and makes replaying a batch a no-op.
+* ``LoadedTable``       - a keyed table with a version per load day, each stored
+  as the rows that the day brought.  A log of applied days makes a stopped job
+  resume from the first unapplied day and makes replaying a day a no-op.
 """
 
 from __future__ import annotations
@@ -145,35 +145,74 @@ def run_intervals(table: PartitionedTable, log: IntervalLog,
     return ran
 
 
-class VersionedTable:
-    """A keyed table where each applied batch writes a complete new version."""
+class LoadedTable:
+    """A keyed table with one version per load day, kept as the rows that each day brought.
 
-    LOG_SCHEMA = "version bigint, batch string, version_path string, applied_at timestamp_ntz"
+    A day's version holds, per key, the row of the last load day up to that day.  A write
+    adds only the new days' rows, so its cost follows the load and not the table.  Rows
+    count from the moment their days are logged: readers see the previous version until
+    then, and a stopped job continues behind the last logged day.
+    """
+
+    LOG_SCHEMA = "load_day date, run_path string, merged boolean, applied_at timestamp_ntz"
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
-        self.log_path = f"{self.root}/_batches"
-        self._latest: str | None = None
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str]):
+        self.spark, self.root, self.schema, self.key = spark, root.rstrip("/"), schema, list(key)
+        self.log_path = f"{self.root}/_loads"
 
     def applied(self) -> list:
-        return log_entries(self.spark, self.log_path, self.LOG_SCHEMA, "version")
-
-    def current(self) -> DataFrame:
-        if self._latest is None:
-            log = self.applied()
-            if not log:
-                return self.spark.createDataFrame([], self.schema)
-            self._latest = log[-1]["version_path"]
-        return self.spark.read.schema(self.schema).parquet(self._latest)
-
-    def commit(self, df: DataFrame, batch: str) -> str:
-        path = f"{self.root}/v-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(path)
-        row = [(len(self.applied()) + 1, batch, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(row, self.LOG_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self.log_path)
-        self._latest = path
-        return path
+        return log_entries(self.spark, self.log_path, self.LOG_SCHEMA, "load_day", "merged")
+
+    def last_day(self) -> dt.date | None:
+        log = self.applied()
+        return log[-1]["load_day"] if log else None
+
+    def _rows(self, as_of: dt.date | None = None) -> DataFrame:
+        """The last row of each key, with its ``_load_day``."""
+        log = [r for r in self.applied() if as_of is None or r["load_day"] <= as_of]
+        start = max((i for i, r in enumerate(log) if r["merged"]), default=0)
+        schema = f"{self.schema}, _load_day date"
+        if not log:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(*dict.fromkeys(r["run_path"] for r in log[start:]))
+        return first_per_key(rows.where(F.col("_load_day") <= F.lit(log[-1]["load_day"])),
+                             self.key, [SortKey("_load_day", descending=True)])
+
+    def current(self, as_of: dt.date | None = None) -> DataFrame:
+        """The table after all load days, or after those up to ``as_of``."""
+        return self._rows(as_of).drop("_load_day")
+
+    def _log(self, days: Iterable[dt.date], path: str, merged: bool) -> None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.spark.createDataFrame([(d, path, merged, now) for d in days], self.LOG_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def apply(self, rows: DataFrame, load_day: Column, order: Sequence[SortKey],
+              stop_after: int | None = None) -> int:
+        """Add a version for each load day behind the last one; returns how many.
+
+        Of a day's rows with one key the first in ``order`` counts.  Days already
+        applied are left out, so a repeated call changes nothing.
+        """
+        rows, last = rows.withColumn("_load_day", load_day), self.last_day()
+        if last is not None:
+            rows = rows.where(F.col("_load_day") > F.lit(last))
+        days = sorted(r[0] for r in rows.select("_load_day").distinct().collect() if r[0])[:stop_after]
+        if days:
+            path = f"{self.root}/run-{uuid.uuid4().hex[:12]}"
+            first_per_key(rows.where(F.col("_load_day") <= F.lit(days[-1])), ["_load_day", *self.key], order) \
+                .repartitionByRange("_load_day", *self.key).sortWithinPartitions("_load_day") \
+                .write.parquet(path)
+            self._log(days, path, False)
+        return len(days)
+
+    def merge(self) -> None:
+        """Write the current rows as one folder, so later reads skip all earlier ones."""
+        last = self.last_day()
+        if last is not None:
+            path = f"{self.root}/merged-{uuid.uuid4().hex[:12]}"
+            self._rows().write.parquet(path)
+            self._log([last], path, True)
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str],
@@ -192,22 +231,6 @@ def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str],
     return kept.unionByName(batch.select(*target.columns))
 
 
-def apply_batches(table: VersionedTable, batches: Iterable[tuple[str, DataFrame]],
-                  key: Sequence[str], order: Sequence[SortKey],
-                  stop_after: int | None = None) -> int:
-    """Apply batches in order, one new version each; already applied batches are skipped."""
-    done = {r["batch"] for r in table.applied()}
-    ran = 0
-    for name, batch in batches:
-        if name in done:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            break
-        table.commit(upsert(table.current(), batch, key, order), name)
-        ran += 1
-    return ran
-
-
 def range_filter(col: Column, start, end) -> Column:
     """``[start, end)`` on a date column; a missing bound is open."""
     cond = F.lit(True)

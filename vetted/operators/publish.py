@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,13 +47,15 @@ def materialize_full(df: DataFrame, table_root: str) -> DataFrame:
 def materialize_managed(df: DataFrame, table_root: str, name: str) -> DataFrame:
     """Managed model: a catalog table the product owns, with no external source.
 
-    The table is created by ``saveAsTable`` in a database whose location is
-    ``table_root``, so the catalog owns both the name and the files.
+    Each run saves a new table in a database whose location is ``table_root``, so the
+    catalog owns the files, and then points the view ``name`` at it.
     """
     spark = df.sparkSession
     db = "managed_" + hashlib.sha1(table_root.encode()).hexdigest()[:12]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{table_root.rstrip('/')}'")
-    df.write.saveAsTable(f"{db}.{name}")
+    version = f"{db}.{name}_{uuid.uuid4().hex[:12]}"
+    df.write.saveAsTable(version)
+    spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS SELECT * FROM {version}")
     return spark.table(f"{db}.{name}")
 
 
@@ -122,6 +125,44 @@ def build_medallion(raw: DataFrame, clean: Callable[[DataFrame], DataFrame],
                             unique_combination("grain_unique", grain)], workspace)
 
 
+@dataclass(frozen=True)
+class Layer:
+    """A table of a product: how it follows from the layer before, and the rule it must keep."""
+    name: str
+    build: Callable[[DataFrame], DataFrame]
+    audit: Audit
+
+
+def build_layers(source: DataFrame, layers: Sequence[Layer], workspace: str, product: str
+                 ) -> list[tuple[str, str, str, int | None, int | None]]:
+    """Build a product's layers in order, each from the one before once that has passed its audit.
+
+    Returns ``(product, layer, status, rows, violations)`` per layer: passed, blocked or
+    skipped.  An empty layer is one violation.  Failing rows are written beside their layer.
+    The tables ``<layer>.<product>`` change only if every layer has passed.
+    """
+    spark, root = source.sparkSession, workspace.rstrip("/")
+    report, written, table, status = [], {}, source, "passed"
+    for layer in layers:
+        if status != "passed":
+            report.append((product, layer.name, "skipped", None, None))
+            continue
+        path = write_table(layer.build(table), new_version_path(f"{root}/{layer.name}/{product}"))
+        table = spark.read.parquet(path)
+        failing = write_table(layer.audit.failing_rows(table), f"{path}_failing")
+        rows, violations = table.count(), spark.read.parquet(failing).count()
+        if rows == 0:
+            violations = 1
+        written[layer.name] = path
+        status = "blocked" if violations else "passed"
+        report.append((product, layer.name, status, rows, violations))
+    if status == "passed":
+        for name, path in written.items():
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{root}/{name}.db'")
+            spark.sql(f"CREATE OR REPLACE VIEW {name}.{product} AS SELECT * FROM parquet.`{path}`")
+    return report
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
                       cluster_by: Sequence[str] = (), descriptions: dict[str, str] | None = None,
                       partitions: int | None = None) -> DataFrame:
@@ -131,10 +172,14 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
     partition value is split over several tasks, then sorted by the cluster
     columns inside each file.
     """
-    for c, text in (descriptions or {}).items():
-        df = df.withMetadata(c, {"comment": text})
+    def described(frame: DataFrame) -> DataFrame:
+        for c, text in (descriptions or {}).items():
+            frame = frame.withMetadata(c, {"comment": text})
+        return frame
+
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [*partition_by, *cluster_by]
-    laid_out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    laid_out = described(df).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     laid_out.write.partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # Partition columns are stored as folder names, which hold no description.
+    return described(df.sparkSession.read.parquet(path))

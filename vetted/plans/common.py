@@ -14,8 +14,18 @@ def raw(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_external(spark, base, name)
 
 
-def orders(spark: SparkSession, base: str) -> DataFrame:
-    """Current orders: the latest version of each order (embedded model)."""
+#: Order columns that reports use; the free-text notes are read only where they are returned.
+REPORT_COLUMNS = ("order_id", "customer_id", "product_id", "order_date", "order_ts", "status", "channel",
+                  "currency", "quantity", "amount", "updated_at", "loaded_at")
+
+
+def orders(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Current orders: ``columns`` of each order's latest version, all but the notes by default."""
+    return current_orders(raw(spark, base, "raw_orders"), columns or REPORT_COLUMNS)
+
+
+def whole_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Current orders with every column of the export."""
     return current_orders(raw(spark, base, "raw_orders"))
 
 

@@ -14,8 +14,7 @@ from vetted.functions.columns import MONEY, clean_code, order_day
 from vetted.operators import audits as A
 from vetted.operators.dedup import ORDER_VERSION_ORDER, desc, first_per_key
 from vetted.operators.incremental import (
-    IntervalLog, PartitionedTable, VersionedTable, apply_batches, month_intervals, range_filter,
-    run_intervals,
+    IntervalLog, LoadedTable, PartitionedTable, month_intervals, range_filter, run_intervals,
 )
 from vetted.plans.common import orders, raw
 from vetted.plans.sales import daily_sales_model
@@ -108,36 +107,6 @@ def backfill_by_interval(spark: SparkSession, base: str, workspace: str | None =
 # ---------------------------------------------------------------- upserts
 
 ORDER_COLUMNS = RAW_TABLES["raw_orders"]
-BATCH_ORDER = ORDER_VERSION_ORDER
-
-
-def load_days(spark: SparkSession, base: str) -> list[dt.date]:
-    r = raw(spark, base, "raw_orders").agg(F.min(F.to_date("loaded_at")).alias("lo"),
-                                           F.max(F.to_date("loaded_at")).alias("hi")).first()
-    if r["lo"] is None:
-        return []
-    return [r["lo"] + dt.timedelta(days=i) for i in range((r["hi"] - r["lo"]).days + 1)]
-
-
-def load_day_batches(spark: SparkSession, base: str, days_per_batch: int = 1,
-                     after: dt.date | None = None):
-    """Batches of raw orders by UTC day of ``loaded_at``, in day order, behind the day ``after``.
-
-    Each batch reads its rows with a range predicate on ``loaded_at``, which
-    reaches the Parquet scan.  ``days_per_batch`` > 1 applies several pending
-    load days as one catch-up batch; the result is the same because a later
-    load day always wins.
-    """
-    o = raw(spark, base, "raw_orders")
-    days = [d for d in load_days(spark, base) if after is None or d > after]
-    for i in range(0, len(days), days_per_batch):
-        first, last = days[i], days[min(i + days_per_batch, len(days)) - 1]
-        lo = F.lit(f"{first.isoformat()} 00:00:00").cast("timestamp_ntz")
-        hi = F.lit(f"{(last + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
-        rows = o.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi))
-        if days_per_batch > 1:
-            rows = rows.withColumn("_load_day", F.to_date("loaded_at"))
-        yield f"{first.isoformat()}..{last.isoformat()}", rows
 
 
 def current_by_last_load(raw_orders: DataFrame) -> DataFrame:
@@ -149,28 +118,20 @@ def current_by_last_load(raw_orders: DataFrame) -> DataFrame:
 
 
 def orders_current_upsert(spark: SparkSession, base: str, workspace: str | None = None,
-                          days_per_batch: int = 31, stop_after: int | None = None) -> DataFrame:
+                          stop_after: int | None = None) -> DataFrame:
     """Merge each load day's order versions into the current orders table, in day order.
 
-    Every batch writes a complete new version; a log of applied batches makes
-    a stopped run resume from the first unapplied batch.  A scheduled run
-    applies one load day per batch (``days_per_batch=1``); catching up on a
-    backlog applies up to ``days_per_batch`` pending days per version, with
-    the later day winning inside the batch, which yields the same table with
-    far fewer rewrites of the target.
+    Every load day is a version of the table, and the previous one stays readable
+    until the day is complete.  A stopped run continues with the first day not
+    applied; ``stop_after`` ends a run after so many days.
     """
     ws = workspace or new_workspace(spark, "upsert")
-    table = VersionedTable(spark, f"{ws}/orders_current", ORDER_COLUMNS)
-    # Continue behind the last load day applied, whatever the batches were then.
-    last = max((dt.date.fromisoformat(r["batch"].split("..")[1]) for r in table.applied()), default=None)
-    order = ([desc("_load_day")] if days_per_batch > 1 else []) + list(BATCH_ORDER)
-
-    def batches():
-        for name, rows in load_day_batches(spark, base, days_per_batch, last):
-            if days_per_batch > 1:
-                rows = first_per_key(rows, ["order_id"], order).drop("_load_day")
-            yield name, rows
-    apply_batches(table, batches(), ["order_id"], BATCH_ORDER, stop_after)
+    table = LoadedTable(spark, f"{ws}/orders_current", ORDER_COLUMNS, ["order_id"])
+    rows, last = raw(spark, base, "raw_orders"), table.last_day()
+    if last is not None:  # a range on the stored column, which reaches the Parquet scan
+        next_day = (last + dt.timedelta(days=1)).isoformat()
+        rows = rows.where(F.col("loaded_at") >= F.lit(f"{next_day} 00:00:00").cast("timestamp_ntz"))
+    table.apply(rows, F.to_date("loaded_at"), ORDER_VERSION_ORDER, stop_after)
     return table.current()
 
 

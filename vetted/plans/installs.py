@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vetted.functions.columns import clean_code, day_of, decimal_ratio, micros_between
@@ -79,3 +79,31 @@ def install_daily_facts(spark: SparkSession, base: str, workspace: str | None =
     if not passed:
         raise AuditFailed(f"install_daily_facts audits failed: {report.collect()}")
     return published
+
+
+def sessionized_installs(spark: SparkSession, base: str, gap_days: int = 7) -> DataFrame:
+    """Install attempts of a device, grouped into sessions that a quiet gap separates.
+
+    A row more than ``gap_days`` after the device's previous one opens a session.
+    Rows in one fixed slot of that length always share a session, so rows are first
+    added up per slot; only a device's slots, which no volume multiplies, are put in order.
+    """
+    gap = gap_days * 24 * 3600 * 1_000_000
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    at = micros_between(epoch, F.col("install_ts"))
+    slots = raw(spark, base, "installs").dropDuplicates() \
+        .groupBy("device_id", (at - F.pmod(at, F.lit(gap))).alias("slot")).agg(
+            F.min("install_ts").alias("first"), F.max("install_ts").alias("last"),
+            F.count(F.lit(1)).alias("installs"), F.collect_set("release_version").alias("releases"),
+            F.sum("total_installs").alias("attempted"), F.sum("successful_installs").alias("successful"))
+    device = Window.partitionBy("device_id").orderBy("slot")
+    opens = F.coalesce(micros_between(F.lag("last").over(device), F.col("first")) > gap, F.lit(True))
+    sessions = slots.withColumn("opens", opens.cast("int")) \
+        .withColumn("session", F.sum("opens").over(device)).groupBy("device_id", "session").agg(
+            F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+            F.sum("installs").alias("installs"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("releases")))).cast("bigint").alias("releases"),
+            F.coalesce(F.sum("attempted"), F.lit(0)).cast("bigint").alias("attempted"),
+            F.coalesce(F.sum("successful"), F.lit(0)).cast("bigint").alias("successful"))
+    return sessions.drop("session").withColumn(
+        "success_rate", decimal_ratio(F.col("successful"), F.col("attempted")))

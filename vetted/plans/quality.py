@@ -15,8 +15,8 @@ from vetted.operators import audits as A
 from vetted.operators import checks as C
 from vetted.operators.dedup import asc, desc, first_per_key
 from vetted.operators.joins import lookup_join
-from vetted.operators.publish import write_table
-from vetted.plans.common import orders, raw
+from vetted.operators.publish import materialize_full, write_table
+from vetted.plans.common import orders, raw, whole_orders
 from vetted.session import new_workspace
 from vetted.sources.tables import RAW_TABLES
 
@@ -121,7 +121,7 @@ def order_audit_summary(spark: SparkSession, base: str, workspace: str | None =
     failing rows of every failed audit are written beside it for review.
     """
     ws = workspace or new_workspace(spark, "order-audits")
-    model = orders(spark, base)
+    model = materialize_full(whole_orders(spark, base), f"{ws}/model")  # read by every audit
     audits = current_order_audits()
     path = write_table(A.run_audits(model, audits), f"{ws}/report")
     report = spark.read.parquet(path)

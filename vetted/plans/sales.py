@@ -16,7 +16,7 @@ from vetted.operators.semantic import (
     Measure, SemanticModel, measure_count, measure_count_distinct, measure_sum,
     semantic_query,
 )
-from vetted.plans.common import customer_attributes, orders, product_categories, raw
+from vetted.plans.common import customer_attributes, orders, product_categories, raw, whole_orders
 from vetted.session import new_workspace
 from vetted.sources.tables import table_path
 
@@ -25,7 +25,7 @@ DAILY_SALES_GRAIN = ("date", "customer_tier", "region")
 
 def latest_order_versions(spark: SparkSession, base: str) -> DataFrame:
     """One row per order_id: its latest version, all export columns unchanged."""
-    return orders(spark, base)
+    return whole_orders(spark, base)
 
 
 def enrich_orders(cur: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def monthly_revenue_by_tier(spark: SparkSession, base: str) -> DataFrame:
     smaller set meets the customer table, so a customer holding a large share
     of the orders no longer skews the join.
     """
-    cur = orders(spark, base)
+    cur = orders(spark, base, "customer_id", "order_date", "order_ts", "amount")
     per_customer = (cur.groupBy(_month_of_order().alias("month"), "customer_id")
                     .agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("order_count")))
     tiers = customer_attributes(spark, base).select("customer_id", "customer_tier")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetted.functions.columns import MONEY, clean_code, month_start
+from vetted.functions.columns import MONEY, clean_code, decimal_ratio, month_start
 from vetted.operators.dedup import desc, first_per_key
 from vetted.operators.semantic import Measure, SemanticModel, semantic_query
 from vetted.plans.common import raw
@@ -156,3 +156,38 @@ def churn_risk_score(spark: SparkSession, base: str, cutoff: str = CHURN_CUTOFF,
     scores = model.transform(scored_accounts.na.fill(0.0, FEATURES))
     return scores.select("account_id",
                          vector_to_array("probability")[1].cast("double").alias("churn_score"))
+
+
+def arr_movement(spark: SparkSession, base: str) -> DataFrame:
+    """What changed recurring revenue each month, per account channel, with the churn rate.
+
+    An account's revenue in a month is that of its last snapshot with a value.  It is
+    the month's closing and the next month's opening figure; their difference is new,
+    expansion, contraction or churn.
+    """
+    subs = raw(spark, base, "subscriptions").withColumn("month", month_start("snapshot_ts"))
+    latest = subs.agg(F.max("month").alias("latest"))
+    last = first_per_key(subs.where(F.col("arr").isNotNull()), ["account_id", "month"],
+                         [desc("snapshot_ts"), desc("seats"), desc("arr")], ["account_id", "month", "arr"])
+    none = F.lit(0).cast(MONEY)
+    after = F.add_months("month", 1).cast("timestamp_ntz").alias("month")
+    accounts = last.select("account_id", "month", none.alias("opening"), F.col("arr").alias("closing")) \
+        .unionByName(last.select("account_id", after, F.col("arr").alias("opening"), none.alias("closing"))
+                     .join(F.broadcast(latest), F.col("month") <= F.col("latest")).drop("latest")) \
+        .groupBy("account_id", "month").agg(F.sum("opening").alias("opening"), F.sum("closing").alias("closing"))
+    change = F.col("closing") - F.col("opening")
+    kind = F.when(F.col("opening") == 0, "new").when(F.col("closing") == 0, "churned") \
+        .when(change > 0, "expansion").otherwise("contraction")
+    channels = raw(spark, base, "accounts").select("account_id", clean_code("channel").alias("channel"))
+
+    def total(value) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast(MONEY)
+
+    out = accounts.withColumn("kind", kind).withColumn("change", change) \
+        .join(channels, "account_id", "left").groupBy("month", "channel").agg(
+            total("opening").alias("opening_arr"),
+            *[total(F.when(F.col("kind") == k, F.col("change"))).alias(f"{k}_arr")
+              for k in ("new", "expansion", "contraction", "churned")],
+            total("closing").alias("closing_arr"))
+    return out.withColumn("churn_rate", decimal_ratio(-F.col("churned_arr"), F.col("opening_arr"),
+                                                      operand_type=MONEY.simpleString()))

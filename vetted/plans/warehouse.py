@@ -9,7 +9,7 @@ from vetted.functions.columns import clean_code, order_day
 from vetted.operators.publish import (
     materialize_managed, new_version_path, write_partitioned, write_table,
 )
-from vetted.plans.common import orders, raw
+from vetted.plans.common import orders, raw, whole_orders
 from vetted.session import new_workspace
 
 
@@ -99,11 +99,11 @@ def partitioned_order_write(spark: SparkSession, base: str, workspace: str | Non
                             partitions: int | None = None) -> DataFrame:
     """Current orders written partitioned by order month and clustered by customer.
 
-    Rows are range-partitioned on (order_month, customer_id), so a busy month
-    is split over several tasks, and sorted by customer inside each file.
+    Rows are range-partitioned on (order_month, customer_id, order_id), so a busy
+    month or customer is split over several tasks, and sorted inside each file.
     Every column carries its description in the schema metadata.
     """
     ws = workspace or new_workspace(spark, "orders-by-month")
-    cur = orders(spark, base).withColumn("order_month", F.trunc(order_day(), "month"))
+    cur = whole_orders(spark, base).withColumn("order_month", F.trunc(order_day(), "month"))
     return write_partitioned(cur, new_version_path(f"{ws}/orders_by_month"), ["order_month"],
-                             ["customer_id"], ORDER_DESCRIPTIONS, partitions)
+                             ["customer_id", "order_id"], ORDER_DESCRIPTIONS, partitions)
