@@ -42,6 +42,15 @@ def test_near_duplicates(spark, docs):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_on_one_template(spark):
+    # All texts share 350 shingles of 400, a similarity of 0.78; the two of a pair share 8 more: 0.81.
+    same = [f"t{k}" for k in range(354)]
+    rows = [(i, " ".join([*same, *(f"p{i // 2}w{k}" for k in range(8)), *(f"d{i}w{k}" for k in range(42))]))
+            for i in range(300)]
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i // 2 * 2 for i in range(300)}
+
+
 def test_packing_is_a_round_trip(docs):
     from tokenizers import Tokenizer
 

@@ -5,11 +5,14 @@ Poisson processes over the unit levels below each shingle's count: levels are
 grouped into blocks of doubling width, each block has one process, and a component
 keeps the earliest point that falls on it.  Two signatures agree in a component
 with the probability of the documents' weighted Jaccard similarity.  Documents
-that agree in all rows of a band are compared exactly.
+that agree in all rows of a band are candidates.  A few comparisons join most of
+them; an exact join on rare shingles finds the links that are left.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,6 +23,8 @@ from vetted.session import new_workspace
 
 SHINGLE = 5
 _MORE = 3
+_COUNTERS = 1 << 18  # shingles are counted in so many pieces
+_TOGETHER = 500  # documents of one shingle that meet in a task
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -149,6 +154,91 @@ def bag_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(both / np.maximum(every - both, 1))
 
 
+def shingle_units(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and code of every shingle; a text's repeats get codes of their own.
+
+    So multisets become sets with the same similarity.
+    """
+    ends = codes.offsets.to_numpy().astype(np.int64)
+    text, part = shingles(codes.flatten().to_numpy(), ends - ends[0])
+    order = np.lexsort((part, text))
+    text, part = text[order], part[order]
+    at = np.arange(len(text))
+    new = np.append(True, (text[1:] != text[:-1]) | (part[1:] != part[:-1]))[: len(text)]
+    repeat = at - np.maximum.accumulate(np.where(new, at, 0))
+    return text, _mix(part + repeat.astype(np.uint64) * _STEP)
+
+
+def unit_counts(texts: DataFrame) -> np.ndarray:
+    """How often the shingles of each piece of the code range occur in ``codes``."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(_COUNTERS, np.int64)
+        for batch in batches:
+            unit = shingle_units(batch.column(0))[1] % np.uint64(_COUNTERS)
+            n += np.bincount(unit.astype(np.int64), minlength=_COUNTERS)
+        some = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(n[some])], ["piece", "n"])
+
+    found = texts.select("codes").mapInArrow(count, "piece bigint, n bigint") \
+        .groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(_COUNTERS, np.int64)
+    out[found["piece"].to_numpy()] = found["n"].to_numpy()
+    return out
+
+
+def rarest_units(counts: np.ndarray, similarity: float):
+    """Column function from the words' codes to the text's rarest shingles, rarest first.
+
+    They are so many that two texts of ``similarity`` have one of them in common.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def rarest(codes: pa.Array) -> pa.Array:
+        text, unit = shingle_units(codes)
+        order = np.lexsort((unit, counts[(unit % np.uint64(len(counts))).astype(np.int64)], text))
+        text, unit = text[order], unit[order]
+        size = np.bincount(text, minlength=len(codes))
+        few = np.minimum(size, size - np.ceil(similarity * size - 1e-6).astype(np.int64) + 1)
+        place = np.arange(len(text)) - (np.cumsum(size) - size)[text]
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(few)), pa.int32()),
+                                        pa.array(unit[place < few[text]].view(np.int64)))
+
+    return rarest
+
+
+def pairs_across_classes(texts: DataFrame, similarity: float) -> DataFrame:
+    """``a, b``: all pairs of ``similarity`` or more between classes, and some below it.
+
+    ``texts`` has ``node, node_class, codes``.  Texts meet at their rarest shingles.
+    Where those are not rare, the documents are dealt over several tasks, and those of
+    the largest class are not compared with each other.
+    """
+    rarest = rarest_units(unit_counts(texts), similarity)
+    size = F.greatest(F.size("codes") - (SHINGLE - 1), F.lit(1))
+    posts = texts.select("node", "node_class", size.alias("size"),
+                         F.posexplode(rarest("codes")).alias("place", "unit")).checkpoint()
+    shared = posts.groupBy("unit", "node_class").agg(F.count(F.lit(1)).alias("n")).groupBy("unit").agg(
+        F.max_by("node_class", F.struct("n", "node_class")).alias("most"), F.sum("n").alias("n"),
+        F.count(F.lit(1)).alias("classes")).where("classes > 1") \
+        .select("unit", "most", F.expr(f"int(n div {_TOGETHER}) + 1").alias("parts"))
+    posts = posts.join(shared, "unit").checkpoint()
+    one = posts.where("node_class <> most").select(
+        "unit", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        *[F.col(c).alias(f"{c}_1") for c in ("node", "node_class", "size", "place")])
+    two = posts.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    rest = F.least(F.col("size_1") - F.col("place_1"), F.col("size") - F.col("place")) - 1
+    # What two texts of the similarity have in common at least.
+    least = (F.col("size") + F.col("size_1")) * (similarity / (1 + similarity)) - 1e-6
+    met = one.join(two, ["unit", "part"]).where(
+        (F.col("node_class") != F.col("node_class_1"))
+        & ((F.col("node_class") == F.col("most")) | (F.col("node_1") < F.col("node")))
+        & (F.least("place", "place_1") + 1 + rest >= least))
+    return met.groupBy(F.least("node", "node_1").alias("a"), F.greatest("node", "node_1").alias("b")).agg(
+        F.count(F.lit(1)).alias("common"), F.min(rest).alias("rest"), F.first(least).alias("least")) \
+        .where("common + rest >= least").select("a", "b")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for links ``a, b``; a component is named by its smallest node.
 
@@ -189,8 +279,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int
     compared with one of them, the leader.  That joins most groups to one class.  The
     members outside a group's largest class are then compared with a few more, half
     of them from that class.  A document shares about eight groups with each near
-    copy, with another choice in every group, so a class is found through any of
-    its many links while the comparisons stay in proportion to the documents.
+    copy, with another choice in every group, so most classes are found through any
+    of their many links.  Documents of groups that still hold several classes, such as
+    texts on one template, are then joined on their rarest shingles, which finds every
+    link between those classes.
     """
     spark = docs.sparkSession
     keep, overlap = band_keys(bands, rows), F.arrow_udf(bag_similarity, "double")
@@ -235,6 +327,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int
     left = linked(known.join(mixed, "key").where("node_class <> most").select("node", F.explode(F.array(
         *[f"m{i}" for i in range(2 * _MORE)])).alias("other")).where("node <> other").select(
         F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+    if not left.isEmpty():
+        links = links.union(left)
+        classes = connected_components(links)
+    known = _with_class(members, "node", classes).checkpoint()
+    mixed = known.groupBy("key").agg(F.min("node_class").alias("low"), F.max("node_class").alias("high")) \
+        .where("low < high").select("key")
+    apart = known.join(mixed, "key").select("node", "node_class").distinct()
+    left = linked(pairs_across_classes(
+        apart.join(texts, apart["node"] == texts["doc_id"]).drop("doc_id").checkpoint(), similarity))
     if not left.isEmpty():
         classes = connected_components(links.union(left))
     named = _with_class(nodes.where("node IS NOT NULL"), "node", classes)
