@@ -100,6 +100,17 @@ def test_source_mix(docs):
     assert schedule.agg(F.sum("length")).head()[0] == sum(taken.values())
 
 
+def test_mixed_documents_follow_the_schedule(spark):
+    rows = [(i, f"{i} " + "word " * 99, None, "ab"[i // 60], None, 1, "x") for i in range(120)]
+    docs = spark.createDataFrame([*rows, rows[0]], DOCS)
+    mixed = corpus_pipeline.mixed_documents(spark, docs, "").collect()
+    schedule, documents = mix_sources(docs)
+    order = schedule.groupBy("pass", "place", "doc_id", "source").agg(F.min("slot").alias("slot")) \
+        .orderBy("slot", "pass", "place").collect()
+    assert [r.doc_id for r in mixed] == [r.doc_id for r in order] and {r.source for r in order} == {"a", "b"}
+    assert sum(len(r.text.split()) for r in mixed) == documents.agg(F.sum("taken")).head()[0]
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rows = [(i, f"text {i // 2}" if i < 60 else f"single {i}") for i in range(101)]
     found = balanced_shards(spark.createDataFrame(rows, "doc_id bigint, text string"), shards=5).collect()

@@ -53,9 +53,10 @@ def mix_sources(docs: DataFrame, size: Column | None = None,
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``; ``size`` is a document's
     token count, by default its words.  The first result has one row per piece of
-    a document in a slot: ``slot, source, doc_id, pass (0 for the first reading),
-    start, length``.  The second has ``doc_id, content, source, size, source_size,
-    target, taken`` (``content`` is a hash of doc_id and text) for every row of ``docs``; documents without words are never taken.
+    a document in a slot: ``slot, source, doc_id, content, place (of the document in
+    its source), pass (0 for the first reading), start, length``.  The second has ``doc_id, content, source, size, source_size,
+    target, taken`` (``content`` is a hash of doc_id and text) for every row of ``docs``; ``taken`` is the
+    length of its pieces in the schedule, so documents without words are never taken.
     A null source is a source of its own, ordered last.  The number of sources is
     taken to be small: one row for each reaches the driver.  Documents are
     shuffled by a hash of their content, so reruns agree; equal rows with a
@@ -82,21 +83,24 @@ def mix_sources(docs: DataFrame, size: Column | None = None,
         .withColumn("from", F.col("pass") * F.col("source_size") + F.col("before")) \
         .withColumn("length", F.least(F.col("size"), F.col("quota") - F.col("from"))) \
         .where("length > 0")
-    taken = F.aggregate(F.transform(readings, lambda p: F.greatest(F.lit(0).cast("bigint"), F.least(
-        F.col("size"), F.col("quota") - p * F.col("source_size") - F.col("before")))),
-        F.lit(0).cast("bigint"), lambda a, b: a + b)
-    documents = placed.select("doc_id", "content", "source", "size", "source_size", "target",
-                              taken.alias("taken"))
-    blocks = copies.select("source_no", "source", "doc_id", "pass", "from", "length", F.explode(
-        F.sequence(F.expr(f"`from` div {block}"),
+    blocks = copies.select(
+        "source_no", "source", "doc_id", "content", F.col("before").alias("place"), "pass", "from", "length",
+        F.explode(F.sequence(F.expr(f"`from` div {block}"),
                    F.expr(f"(`from` + length - 1) div {block}"))).alias("turn"))
     start = F.greatest(F.col("from"), F.col("turn") * block)
     pieces = blocks.select(
-        "source_no", "turn", "source", "doc_id", "pass", (start - F.col("from")).alias("start"),
+        "source_no", "turn", "source", "doc_id", "content", "place", "pass", (start - F.col("from")).alias("start"),
         (F.least(F.col("from") + F.col("length"), (F.col("turn") + 1) * block) - start).alias("length"))
     slots = _slots(spark, [math.ceil(round(target[s]) / block) for s in total])
-    schedule = pieces.join(slots, ["source_no", "turn"]).drop("source_no", "turn")
-    return schedule.select("slot", "source", "doc_id", "pass", "start", "length"), documents
+    schedule = pieces.join(slots, ["source_no", "turn"])
+    # Documents with words stand at different places of their source.
+    taken = schedule.groupBy("source_no", F.col("place").alias("before")).agg(F.sum("length").alias("taken")) \
+        .withColumn("worded", F.lit(True))
+    documents = placed.withColumn("worded", F.col("size") > 0) \
+        .join(taken, ["source_no", "before", "worded"], "left").select(
+            "doc_id", "content", "source", "size", "source_size", "target",
+            F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
+    return schedule.select("slot", "source", "doc_id", "content", "place", "pass", "start", "length"), documents
 
 
 def _slots(spark, turns: list[int]) -> DataFrame:
