@@ -121,6 +121,13 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert all(r.text_crc32 == zlib.crc32(dict(rows)[r.doc_id].encode()) for r in found)
 
 
+def test_a_very_common_text_fills_few_shards(spark):
+    rows = [(i, "same" if i < 800 else f"single {i}") for i in range(2400)]
+    found = balanced_shards(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert set(Counter(r.shard for r in found).values()) == {100}
+    assert len({r.shard for r in found if r.doc_id < 800}) <= 16  # parts of half a shard
+
+
 def test_chat_round_trip_and_branches(spark):
     # Made-up turns that imitate the template's control strings.
     odd = "\\<|end|> <\\| <|turn|>é\\"

@@ -1,9 +1,9 @@
 """Even shards that keep linked documents together: balanced label propagation.
 
 Every document starts in a shard given by its hash.  In each round, the linked
-documents of a group move to the shard that holds most of their neighbours, as long
-as the shard's quota has room; refused groups try again with the shards that still
-have some.  Documents without links then fill the shards to equal counts.
+documents of a group move to the shard that holds most of their neighbours among those
+with room for the whole group.  Refused groups try again until none fits anywhere.
+The other documents then fill the shards to equal counts.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from vetted.llm.common import running_total, spread
 _PIECES = 256
 
 
-def balanced_shards(docs: DataFrame, shards: int = 24, rounds: int = 4) -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` for every row of ``docs``.
 
     Documents with equal texts are linked (null counts as the empty text).  The
@@ -37,20 +37,22 @@ def balanced_shards(docs: DataFrame, shards: int = 24, rounds: int = 4) -> DataF
     member = items.join(groups, "print", "left").withColumn("part", F.when(
         F.col("parts").isNotNull(), F.pmod(F.xxhash64("doc_id"), F.col("parts")))).drop("parts")
     linked = member.where("part IS NOT NULL").withColumn("start", spread(F.col("doc_id"), shards, 7))
-    votes = linked.groupBy("print", "part", "start").agg(F.count(F.lit(1)).alias("votes")).checkpoint()
-    spark = docs.sparkSession
-    placed = spark.createDataFrame([], "print string, part bigint, shard int, n bigint")
+    waiting = linked.groupBy("print", "part", "start").agg(F.count(F.lit(1)).alias("votes")) \
+        .groupBy("print", "part").agg(F.sum("votes").alias("n"), F.map_from_entries(
+            F.collect_list(F.struct("start", "votes"))).alias("votes")).checkpoint()
+    placed = docs.sparkSession.createDataFrame([], "print string, part bigint, shard int, n bigint")
     taken = dict.fromkeys(range(shards), 0)
-    for _ in range(rounds):
-        room = F.create_map(*[F.lit(x) for s in range(shards) for x in (s, quota[s] - taken[s])])
-        # Neighbours in a full shard count for nobody; the rest choose the fullest open one.
-        choice = votes.join(placed.select("print", "part"), ["print", "part"], "left_anti") \
-            .withColumn("room", room[F.col("start")]).groupBy("print", "part").agg(
-                F.sum("votes").alias("n"), F.max_by("start", F.struct(
-                    F.col("room") > 0, "votes", F.xxhash64("print", "start"))).alias("shard"))
-        queue = running_total(choice.withColumn("bucket", spread(F.col("print"), _PIECES, 3)),
-                              ["shard"], "bucket", ["print", "part"], "n", "before")
-        moved = queue.where(F.col("before") + F.col("n") <= room[F.col("shard")]) \
+    while True:
+        room = F.array(*[F.lit(quota[s] - taken[s]) for s in range(shards)])
+        fits = F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: F.get(room, s) >= F.col("n"))
+        best = F.array_max(F.transform(fits, lambda s: F.struct(
+            F.coalesce(F.try_element_at("votes", s), F.lit(0)).alias("votes"),
+            F.xxhash64("print", "part", s).alias("chance"), s.alias("shard"))))
+        choice = waiting.select("print", "part", "n", best["shard"].alias("shard")).where("shard IS NOT NULL")
+        # Large groups go first, while there is room for them.
+        bucket = spread(F.col("print"), _PIECES, 3) - F.log2("n").cast("int") * _PIECES
+        queue = running_total(choice.withColumn("bucket", bucket), ["shard"], "bucket", ["print", "part"], "n", "before")
+        moved = queue.where(F.col("before") + F.col("n") <= F.get(room, F.col("shard"))) \
             .select("print", "part", "shard", "n").checkpoint()
         placed = placed.union(moved)
         new = {r.shard: r.n for r in moved.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
@@ -58,6 +60,7 @@ def balanced_shards(docs: DataFrame, shards: int = 24, rounds: int = 4) -> DataF
             break
         for s, n in new.items():
             taken[s] += n
+        waiting = waiting.join(moved.select("print", "part"), ["print", "part"], "left_anti").checkpoint()
     with_shard = member.join(placed.drop("n"), ["print", "part"], "left") \
         .withColumn("one", F.lit(1)).withColumn("bucket", spread(F.struct("doc_id", "print"), _PIECES, 5))
     order = ["doc_id", "print"]
