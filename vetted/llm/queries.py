@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetted.llm.common import read_table
+from vetted.llm.hard_negatives import hard_negatives
 from vetted.llm.near_duplicates import near_duplicate_classes
 from vetted.llm.packing import pack_documents
 from vetted.llm.quality_model import quality_score, train_quality_model
 from vetted.llm.quality_rules import MEASURES, kept_by, quality_ledger
+from vetted.llm.repeated_passages import without_repeated_passages
 from vetted.llm.shards import balanced_shards
+from vetted.llm.source_divergence import source_divergences
 from vetted.llm.source_mix import mix_sources
 from vetted.llm.toxicity import toxicity_score, train_toxicity_model
 from vetted.llm.vector_search import nearest_vectors
@@ -88,3 +91,26 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, base: str) -> DataFrame:
     """The ten nearest vectors found for every hundredth vector."""
     return nearest_vectors(read_table(spark, base, "embeddings"))
+
+
+def source_divergence_audit(spark: SparkSession, base: str) -> DataFrame:
+    """How far each source's words are from the other sources of its language, and its marking terms."""
+    return source_divergences(read_table(spark, base, "documents"))
+
+
+def mined_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh vector gets the next label first.
+
+    Components count in whole 256ths, so that scores are exact.
+    """
+    whole = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.when(
+        F.abs(x) < float("inf"), F.floor(x * 256)))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, base, "embeddings").select("vec_id", label.alias("label"), whole.alias("embedding"))
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def passages_removed(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur more than once."""
+    return without_repeated_passages(read_table(spark, base, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
