@@ -65,6 +65,14 @@ def _rank_fields(df: DataFrame, keys: Sequence[SortKey]) -> list[Column]:
     return fields
 
 
+def ranked_row(df: DataFrame, order: Sequence[SortKey], columns: Sequence[str]) -> Column:
+    """A struct whose minimum holds the first row in ``order``, as its field ``row``.
+
+    The row is the last field, so its ``columns`` break any remaining tie.
+    """
+    return F.struct(*_rank_fields(df, order), F.struct(*columns).alias("row"))
+
+
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[SortKey],
                   columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``key``: the first in ``order``, then by all other columns.
@@ -78,9 +86,7 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[SortKey],
         equal = {*key, *(k.column for k in order)}  # the same in all tied rows
         last = max((i for i, c in enumerate(used) if c in columns and c not in equal), default=-1)
         used = [c for i, c in enumerate(used) if c in columns or (i < last and c not in equal)]
-    # The row is the last field, so it breaks any remaining tie.
-    winner = F.min(F.struct(*_rank_fields(df, order), F.struct(*used).alias("row")))
-    out = df.groupBy(*key).agg(winner.alias("_w"))
+    out = df.groupBy(*key).agg(F.min(ranked_row(df, order, used)).alias("_w"))
     return out.select("_w.row.*") if columns is None else out.select(*[f"_w.row.{c}" for c in columns])
 
 

@@ -98,19 +98,20 @@ def skew_safe_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
     sample) are spread over ``salts`` join partitions: each fact row of a hot
     key gets a salt from a hash of ``spread_by`` (a column unique per row,
     such as the fact's own key), and the matching dimension rows are copied
-    once per salt.  Other keys join unsalted.  The result equals
+    once per salt.  Rows with a null key match nothing and are spread too.  Other keys join unsalted.  The result equals
     ``fact.join(dim, key, how)``.
     """
     if how not in ("left", "inner"):
         raise ValueError("skew_safe_join supports left and inner joins")
-    hot = F.broadcast(hot_keys(fact, key, share).withColumn("_hot", F.lit(True)))
+    # Read once, so that both sides split the same keys; at most 1 / share keys qualify.
+    keys = [r[0] for r in hot_keys(fact, key, share).collect()]
+    hot = F.col(key).isin(keys) if keys else F.lit(False)
     spread = F.col(spread_by) if spread_by else F.monotonically_increasing_id()
-    f = fact.join(hot, key, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(spread), F.lit(salts))).otherwise(F.lit(0)))
-    d = dim.join(hot, key, "left").withColumn(
-        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                           .otherwise(F.array(F.lit(0)))))
-    return f.drop("_hot").join(d.drop("_hot"), [key, "_salt"], how).drop("_salt")
+    f = fact.withColumn("_salt", F.when(F.col(key).isNull() | hot, F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int"))
+                        .otherwise(0))
+    d = dim.withColumn("_salt", F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(salts - 1)))
+                                          .otherwise(F.array(F.lit(0)))))
+    return f.join(d, [key, "_salt"], how).drop("_salt")
 
 
 def threshold_bucket(df: DataFrame, value: str, bands: DataFrame,

@@ -12,11 +12,9 @@ from vetted.operators import audits as A
 from vetted.operators.audits import AuditFailed
 from vetted.operators.joins import entity_join, lookup_join, semantic_join, skew_safe_join
 from vetted.operators.publish import materialize_full, publish_audited
-from vetted.operators.semantic import (
-    Measure, SemanticModel, measure_count, measure_count_distinct, measure_sum,
-    semantic_query,
-)
+from vetted.operators.subtotals import all_subtotals
 from vetted.plans.common import customer_attributes, orders, product_categories, raw, whole_orders
+from vetted.plans.models import product_models
 from vetted.session import new_workspace
 from vetted.sources.tables import table_path
 
@@ -162,72 +160,33 @@ def monthly_revenue_by_tier(spark: SparkSession, base: str) -> DataFrame:
                  F.sum("order_count").alias("order_count")))
 
 
-def sales_semantic_model(spark: SparkSession, base: str) -> SemanticModel:
-    """Current orders joined (many-to-one) to customers, with products' category."""
-    cur = orders(spark, base)
-    cust = customer_attributes(spark, base)
-    df = skew_safe_join(cur, cust, "customer_id", "left", spread_by="order_id")
-    df = lookup_join(df, product_categories(spark, base).select("product_id", "category"),
-                     "product_id", "left")
-    df = df.withColumn("order_month_ts", _month_of_order())
-    return SemanticModel(
-        df=df,
-        dimensions={"region": "region", "customer_tier": "customer_tier",
-                    "channel": clean_code("channel"), "category": "category",
-                    "customer_id": "customer_id", "month": "order_month_ts"},
-        time_dimensions={"order_ts": "order_ts"},
-        measures={
-            "revenue": measure_sum("revenue", F.col("amount")),
-            "order_count": measure_count("order_count"),
-            "buyers": measure_count_distinct("buyers", F.col("customer_id")),
-            "priced_orders": measure_count("priced_orders", F.col("amount")),
-            "avg_amount": Measure("avg_amount", "number", F.try_divide(
-                F.sum("amount").cast("double"), F.count("amount"))),
-            "min_amount": Measure("min_amount", "min", F.col("amount")),
-            "max_amount": Measure("max_amount", "max", F.col("amount")),
-            "first_order_ts": Measure("first_order_ts", "time", F.min("order_ts")),
-            "last_order_ts": Measure("last_order_ts", "time", F.max("order_ts")),
-            "has_refund": Measure("has_refund", "boolean",
-                                  F.coalesce(F.bool_or(F.col("amount") < 0), F.lit(False))),
-            "all_completed": Measure("all_completed", "boolean", F.bool_and(
-                F.coalesce(clean_code("status") == "completed", F.lit(False)))),
-            "revenue_per_buyer": Measure("revenue_per_buyer", "number", F.round(F.try_divide(
-                F.sum("amount"), F.count_distinct("customer_id").cast("decimal(20,0)")), 2)),
-        },
-        segments={"active_customer": F.col("is_active") == F.lit(True),
-                  "high_tier": F.col("customer_tier").isin("gold", "platinum"),
-                  "online_channel": clean_code("channel") == "online"},
-    )
-
-
 def active_buyers_monthly(spark: SparkSession, base: str) -> DataFrame:
     """Exact distinct buyers per month and customer region (not additive)."""
-    m = sales_semantic_model(spark, base)
-    return semantic_query(m, ["buyers"], ["month", "region"],
-                          where=[F.col("customer_id").isNotNull()])
+    return product_models(spark, base).query(["orders.buyers"], ["orders.order_month", "customers.region"],
+                                             segments=["orders.known_buyer"]) \
+        .withColumnRenamed("order_month", "month")
 
 
 def average_order_value(spark: SparkSession, base: str) -> DataFrame:
     """Mean order amount per month and channel, over orders (never a mean of means)."""
-    m = sales_semantic_model(spark, base)
-    q = semantic_query(m, ["order_count", "priced_orders", "avg_amount"], ["month", "channel"])
-    return q.select("month", "channel", F.col("order_count").alias("orders"),
+    q = product_models(spark, base).query(["orders.order_count", "orders.priced_orders", "orders.avg_amount"],
+                                          ["orders.order_month", "orders.channel"])
+    return q.select(F.col("order_month").alias("month"), "channel", F.col("order_count").alias("orders"),
                     "priced_orders", "avg_amount")
 
 
 def order_value_extremes(spark: SparkSession, base: str) -> DataFrame:
     """Smallest and largest order amount per product category."""
-    m = sales_semantic_model(spark, base)
-    q = semantic_query(m, ["min_amount", "max_amount", "order_count"], ["category"])
+    q = product_models(spark, base).query(["orders.min_amount", "orders.max_amount", "orders.order_count"],
+                                          ["products.category"])
     return q.select("category", "min_amount", "max_amount", F.col("order_count").alias("orders"))
 
 
 def revenue_per_customer(spark: SparkSession, base: str) -> DataFrame:
     """Revenue over distinct buyers per month and region, each side aggregated first."""
-    m = sales_semantic_model(spark, base)
-    q = semantic_query(m, ["revenue", "buyers"], ["month", "region"])
+    q = product_models(spark, base).query(["orders.revenue", "orders.buyers"], ["orders.order_month", "customers.region"])
     rpb = F.round(F.try_divide(F.col("revenue"), F.col("buyers").cast("decimal(20,0)")), 2)
-    return q.select("month", "region", F.col("revenue").cast(MONEY).alias("revenue"), "buyers",
+    return q.select(F.col("order_month").alias("month"), "region", F.col("revenue").cast(MONEY).alias("revenue"), "buyers",
                     rpb.cast(MONEY).alias("revenue_per_buyer"))
 
 
@@ -250,20 +209,18 @@ def refund_flag_by_customer(spark: SparkSession, base: str) -> DataFrame:
 
 def segment_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Monthly revenue inside the active-customer and high-tier segments (ANDed)."""
-    m = sales_semantic_model(spark, base)
-    q = semantic_query(m, ["revenue", "order_count"], ["month"],
-                       segments=["active_customer", "high_tier"])
-    return q.select("month", F.col("revenue").cast(MONEY).alias("revenue"),
+    q = product_models(spark, base).query(["orders.revenue", "orders.order_count"], ["orders.order_month"],
+                                          segments=["customers.active", "customers.high_tier"])
+    return q.select(F.col("order_month").alias("month"), F.col("revenue").cast(MONEY).alias("revenue"),
                     F.col("order_count").alias("orders"))
 
 
 def semantic_measure_query(spark: SparkSession, base: str) -> DataFrame:
     """Revenue, orders and buyers by quarter, region and tier, for active customers'
     online orders placed in the second half of 2025."""
-    m = sales_semantic_model(spark, base)
-    q = semantic_query(m, ["revenue", "order_count", "buyers"], ["region", "customer_tier"],
-                       segments=["active_customer", "online_channel"],
-                       time=("order_ts", "quarter", "2025-07-01", "2026-01-01"))
+    q = product_models(spark, base).query(
+        ["orders.revenue", "orders.order_count", "orders.buyers"], ["customers.region", "customers.customer_tier"],
+        "quarter", ["customers.active", "orders.online"], "2025-07-01", "2026-01-01")
     return q.select("quarter", "region", "customer_tier",
                     F.col("revenue").cast(MONEY).alias("revenue"), "order_count", "buyers")
 
@@ -311,8 +268,27 @@ def revenue_by_account_channel(spark: SparkSession, base: str) -> DataFrame:
 
 def weekly_revenue_metric(spark: SparkSession, base: str) -> DataFrame:
     """Revenue and order count per ISO week (starting Monday) of the order time and tier."""
-    m = sales_semantic_model(spark, base)
-    q = semantic_query(m, ["revenue", "order_count"], ["customer_tier"],
-                       time=("order_ts", "week", None, None))
+    q = product_models(spark, base).query(["orders.revenue", "orders.order_count"], ["customers.customer_tier"], "week")
     return q.select("week", "customer_tier", F.col("revenue").cast(MONEY).alias("revenue"),
                     "order_count")
+
+
+def sales_aggregates(spark: SparkSession, base: str, workspace: str | None = None) -> DataFrame:
+    """Monthly revenue, orders and exact buyers for every subset of region, tier, category and channel."""
+    cur = orders(spark, base, "order_id", "customer_id", "product_id", "order_ts", "channel", "amount")
+    per_buyer = cur.groupBy(month_start("order_ts").alias("month"), "customer_id", "product_id",
+                            clean_code("channel").alias("channel")) \
+        .agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("orders"))
+    rows = per_buyer.join(product_categories(spark, base).select("product_id", "category"), "product_id", "left") \
+        .groupBy("month", "customer_id", "category", "channel").agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders")) \
+        .join(customer_attributes(spark, base).select("customer_id", "region", "customer_tier"), "customer_id", "left")
+    out = all_subtotals(rows, "month", "customer_id", ["region", "customer_tier"], ["category", "channel"],
+                        ["revenue", "orders"], "buyers")
+    return materialize_full(out.withColumn("revenue", F.col("revenue").cast(MONEY)),
+                            f"{workspace or new_workspace(spark, 'aggregates')}/sales_aggregates")
+
+
+def region_revenue_and_arr(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly order revenue beside recurring revenue at month end, per customer region."""
+    q = product_models(spark, base).query(["orders.revenue", "subscriptions.total_arr"], ["customers.region"], "month")
+    return q.select("month", "region", F.col("revenue").cast(MONEY), F.col("total_arr").cast(MONEY))
