@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 import vetted.llm.repeated_passages as passages
 import vetted.llm.source_divergence as divergence
+from vetted.llm.common import read_table
 from vetted.llm.hard_negatives import hard_negatives
+from vetted.llm.near_duplicates import near_duplicate_classes
 
 
 def removed_by_hand(docs, length):
@@ -98,3 +100,28 @@ def test_hard_negatives(spark):
     found = hard_negatives(df, F.col("vec_id") % 10 == 0).collect()
     assert {tuple(r) for r in found} == expected and len(found) == len(expected) > 100
     assert hard_negatives(df.limit(0), F.col("vec_id") % 10 == 0).count() == 0
+
+
+def test_near_duplicates_of_odd_documents(spark, odd):
+    docs = read_table(spark, odd, "documents").select("doc_id", "text")
+    bags = {}
+    for r in docs.collect():
+        words = re.findall(r"[^\x20\x09-\x0D]+", r.text or "")
+        bags[r.doc_id] = Counter(tuple(words[k: k + 5]) for k in range(max(len(words) - 4, 1)))
+    holders = defaultdict(set)
+    for i, bag in bags.items():
+        for shingle in bag:
+            holders[shingle].add(i)
+    home = {i: i for i in bags}
+
+    def root(i):
+        while home[i] != i:
+            i = home[i]
+        return i
+
+    for i, bag in bags.items():
+        for j in set().union(*(holders[s] for s in bag)) - {i}:
+            common = (bag & bags[j]).total()
+            if common >= 0.8 * (bag.total() + bags[j].total() - common):
+                home[max(root(i), root(j))] = min(root(i), root(j))
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == {i: root(i) for i in bags}

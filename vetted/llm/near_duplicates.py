@@ -132,8 +132,23 @@ def band_keys(bands: int, rows: int):
     return keys
 
 
+def _slices(*sides: pa.ListArray) -> Iterator[slice]:
+    """Rows in a row whose lists hold about a million elements together; a longer row is alone."""
+    ends = sum(side.offsets.to_numpy().astype(np.int64) for side in sides)
+    at = 0
+    while at < len(ends) - 1:
+        to = max(at + 1, int(np.searchsorted(ends, ends[at] + 1_000_000, side="right")) - 1)
+        yield slice(at, to)
+        at = to
+
+
 def bag_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     """Weighted Jaccard similarity of two texts' shingle multisets, from their words' codes."""
+    return pa.array(np.concatenate([np.zeros(0), *(
+        _similarity(a[cut.start: cut.stop], b[cut.start: cut.stop]) for cut in _slices(a, b))]))
+
+
+def _similarity(a: pa.Array, b: pa.Array) -> np.ndarray:
     pairs, parts = [], []
     for side in (a, b):
         ends = side.offsets.to_numpy().astype(np.int64)
@@ -143,7 +158,7 @@ def bag_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     second = np.repeat([0, 1], [len(pairs[0]), len(pairs[1])])
     pair, part = np.concatenate(pairs), np.concatenate(parts)
     if not len(pair):
-        return pa.array(np.zeros(len(a)))
+        return np.zeros(len(a))
     order = np.lexsort((part, pair))
     pair, part, second = pair[order], part[order], second[order]
     first = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (part[1:] != part[:-1])))
@@ -151,7 +166,7 @@ def bag_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     of_b = np.add.reduceat(second, first)
     both = np.bincount(pair[first], np.minimum(of_b, count - of_b), len(a))
     every = np.bincount(pair, minlength=len(a))
-    return pa.array(both / np.maximum(every - both, 1))
+    return both / np.maximum(every - both, 1)
 
 
 def shingle_units(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -175,8 +190,10 @@ def unit_counts(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(_COUNTERS, np.int64)
         for batch in batches:
-            unit = shingle_units(batch.column(0))[1] % np.uint64(_COUNTERS)
-            n += np.bincount(unit.astype(np.int64), minlength=_COUNTERS)
+            codes = batch.column(0)
+            for cut in _slices(codes):
+                unit = shingle_units(codes[cut.start: cut.stop])[1] % np.uint64(_COUNTERS)
+                n += np.bincount(unit.astype(np.int64), minlength=_COUNTERS)
         some = np.flatnonzero(n)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(n[some])], ["piece", "n"])
 
@@ -195,6 +212,10 @@ def rarest_units(counts: np.ndarray, similarity: float):
 
     @F.arrow_udf("array<bigint>")
     def rarest(codes: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int64())), *(
+            of_some(codes[cut.start: cut.stop]) for cut in _slices(codes))])
+
+    def of_some(codes: pa.Array) -> pa.Array:
         text, unit = shingle_units(codes)
         order = np.lexsort((unit, counts[(unit % np.uint64(len(counts))).astype(np.int64)], text))
         text, unit = text[order], unit[order]
