@@ -10,7 +10,7 @@ from vetted.operators.dedup import asc
 from vetted.operators.incremental import LoadedTable
 from vetted.operators.profiling import profile_histogram
 from vetted.operators.semantic import Measure
-from vetted.plans import facts
+from vetted.plans import facts, subscriptions
 from vetted.plans.quality import EMAIL_PATTERN
 
 
@@ -31,6 +31,28 @@ def test_unreadable_log_stops_the_job(spark, tmp_path):
     assert table().current().count() == 5
 
 
+def test_rows_that_arrive_later_on_an_applied_day_count(spark, tmp_path):
+    schema, day = "id int, value string", F.lit("2024-01-01").cast("date")
+    table = LoadedTable(spark, str(tmp_path), schema, ["id"])
+    morning = [(1, "b"), (2, "b"), (3, "b")]
+    evening = spark.createDataFrame([*morning, (1, "a"), (4, "b")], schema)
+    assert table.apply(spark.createDataFrame(morning, schema), day, [asc("value")]) == 1
+    table.merge()
+    assert table.apply(evening, day, [asc("value")]) == 1
+    assert table.apply(evening, day, [asc("value")]) == 0
+    assert sorted(tuple(r) for r in table.current().collect()) == [(1, "a"), (2, "b"), (3, "b"), (4, "b")]
+
+
+def test_active_accounts_break_ties_by_status(spark, tmp_path):
+    # Two snapshots at one moment: "active" comes before "paused", whatever their plans.
+    spark.sql("""SELECT 1L AS account_id, timestamp_ntz'2025-01-05 02:00:00' AS snapshot_ts, plan AS plan_type, status, 3 AS seats,
+                 CAST(9 AS DECIMAL(18,2)) AS arr, timestamp_ntz'2025-01-01 00:00:00' AS start_date
+                 FROM VALUES ('pro', 'Active'), ('enterprise', 'paused') AS t(plan, status)""") \
+        .write.parquet(f"{tmp_path}/subscriptions.parquet")
+    row = subscriptions.active_accounts_by_month(spark, str(tmp_path)).head()
+    assert (row.active_accounts, row.snapshot_accounts) == (1, 1)
+
+
 def test_runs_of_other_lengths_never_bring_back_old_versions(spark, sf0001, tmp_path):
     whole = facts.orders_current_upsert(spark, sf0001, str(tmp_path))
     before = {tuple(r) for r in whole.select("order_id", "updated_at").collect()}

@@ -161,26 +161,26 @@ class LoadedTable:
         self.log_path = f"{self.root}/_loads"
 
     def applied(self) -> list:
-        return log_entries(self.spark, self.log_path, self.LOG_SCHEMA, "load_day", "merged")
+        """Log entries in the order of writing."""
+        return log_entries(self.spark, self.log_path, self.LOG_SCHEMA, "applied_at", "load_day")
 
     def last_day(self) -> dt.date | None:
-        log = self.applied()
-        return log[-1]["load_day"] if log else None
+        return max((r["load_day"] for r in self.applied()), default=None)
 
     def _rows(self, as_of: dt.date | None = None) -> DataFrame:
-        """The last row of each key, with its ``_load_day``."""
+        """The last row of each key, with its ``_load_day`` and the ``_run`` that wrote it."""
         log = [r for r in self.applied() if as_of is None or r["load_day"] <= as_of]
         start = max((i for i, r in enumerate(log) if r["merged"]), default=0)
-        schema = f"{self.schema}, _load_day date"
+        schema = f"{self.schema}, _load_day date, _run int"
         if not log:
             return self.spark.createDataFrame([], schema)
         rows = self.spark.read.schema(schema).parquet(*dict.fromkeys(r["run_path"] for r in log[start:]))
-        return first_per_key(rows.where(F.col("_load_day") <= F.lit(log[-1]["load_day"])),
-                             self.key, [SortKey("_load_day", descending=True)])
+        return first_per_key(rows.where(F.col("_load_day") <= F.lit(max(r["load_day"] for r in log))), self.key,
+                             [SortKey("_load_day", descending=True), SortKey("_run", descending=True)])
 
     def current(self, as_of: dt.date | None = None) -> DataFrame:
         """The table after all load days, or after those up to ``as_of``."""
-        return self._rows(as_of).drop("_load_day")
+        return self._rows(as_of).drop("_load_day", "_run")
 
     def _log(self, days: Iterable[dt.date], path: str, merged: bool) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -191,16 +191,23 @@ class LoadedTable:
               stop_after: int | None = None) -> int:
         """Add a version for each load day behind the last one; returns how many.
 
-        Of a day's rows with one key the first in ``order`` counts.  Days already
-        applied are left out, so a repeated call changes nothing.
+        Of a day's rows with one key the first in ``order`` counts.  Rows of earlier days are
+        left out, so a repeated call changes nothing.  The last day may have been applied
+        before all of its rows were there: if it has others now, it is applied again.
         """
         rows, last = rows.withColumn("_load_day", load_day), self.last_day()
         if last is not None:
-            rows = rows.where(F.col("_load_day") > F.lit(last))
-        days = sorted(r[0] for r in rows.select("_load_day").distinct().collect() if r[0])[:stop_after]
+            rows = rows.where(F.col("_load_day") >= F.lit(last))
+        first = first_per_key(rows, ["_load_day", *self.key], order)
+        days = sorted(r[0] for r in rows.select("_load_day").distinct().collect() if r[0])
+        if last in days:
+            held = self._rows().where(F.col("_load_day") == F.lit(last)).drop("_run")
+            if first.where(F.col("_load_day") == F.lit(last)).select(held.columns).exceptAll(held).isEmpty():
+                days.remove(last)
+        days = days[:stop_after]
         if days:
             path = f"{self.root}/run-{uuid.uuid4().hex[:12]}"
-            first_per_key(rows.where(F.col("_load_day") <= F.lit(days[-1])), ["_load_day", *self.key], order) \
+            first.where(F.col("_load_day").between(days[0], days[-1])).withColumn("_run", F.lit(len(self.applied()))) \
                 .repartitionByRange("_load_day", *self.key).sortWithinPartitions("_load_day") \
                 .write.parquet(path)
             self._log(days, path, False)

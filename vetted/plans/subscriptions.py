@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetted.functions.columns import MONEY, clean_code, decimal_ratio, month_start
-from vetted.operators.dedup import desc, first_per_key
+from vetted.operators.dedup import asc, desc, first_per_key
 from vetted.operators.semantic import Measure, SemanticModel, semantic_query
 from vetted.plans.common import raw
 
@@ -21,9 +21,9 @@ def subscription_model(spark: SparkSession, base: str) -> SemanticModel:
     subs = subs.withColumn("plan_type", clean_code("plan_type")) \
         .withColumn("status_clean", clean_code("status"))
 
-    def stock(name, type_, expr):
+    def stock(name, type_, expr, *ties):
         return Measure(name, type_, expr, behaviour="stock", time_dimension="snapshot_ts",
-                       period_grain="month", entity=("account_id",), entity_order=LAST_SNAPSHOT)
+                       period_grain="month", entity=("account_id",), entity_order=(*LAST_SNAPSHOT, *ties))
 
     return SemanticModel(
         df=subs,
@@ -33,8 +33,8 @@ def subscription_model(spark: SparkSession, base: str) -> SemanticModel:
             "total_arr": stock("total_arr", "sum", F.col("arr")),
             "accounts": stock("accounts", "count", None),
             "active_accounts": stock("active_accounts", "count",
-                                     F.when(F.col("status_clean") == "active", F.lit(1))),
-            "snapshot_accounts": stock("snapshot_accounts", "count", None),
+                                     F.when(F.col("status_clean") == "active", F.lit(1)), asc("status_clean")),
+            "snapshot_accounts": stock("snapshot_accounts", "count", None, asc("status_clean")),
             "active_share": Measure("active_share", behaviour="ratio",
                                     numerator="active_accounts", denominator="snapshot_accounts"),
         })
