@@ -13,6 +13,7 @@ import vetted.llm.source_divergence as divergence
 from vetted.llm.common import read_table
 from vetted.llm.hard_negatives import hard_negatives
 from vetted.llm.near_duplicates import near_duplicate_classes
+from vetted.llm.vector_search import nearest_vectors
 
 
 def removed_by_hand(docs, length):
@@ -125,3 +126,8 @@ def test_near_duplicates_of_odd_documents(spark, odd):
             if common >= 0.8 * (bag.total() + bags[j].total() - common):
                 home[max(root(i), root(j))] = min(root(i), root(j))
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == {i: root(i) for i in bags}
+
+
+def test_vector_search_without_vectors(spark):
+    rows = spark.createDataFrame([(0, None), (100, [0.0, 0.0])], "vec_id bigint, embedding array<double>")
+    assert nearest_vectors(rows).count() == nearest_vectors(rows.limit(0)).count() == 0

@@ -61,7 +61,7 @@ def nearest_vectors(vectors: DataFrame, every: int = 100, k: int = 10, pivots: i
     v = v.where(F.size("v") == width)
     n, queries = v.count(), v.where(F.col("vec_id") % every == 0).count()
     chosen = v.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
-    centre = np.array([r.v for r in chosen]).reshape(-1, width)
+    centre = np.array([r.v for r in chosen]).reshape(len(chosen), width)
     segments, blocks = math.ceil(n / segment) or 1, math.ceil(queries / block) or 1
     hashed = F.xxhash64("vec_id", F.lit(1))
     rows = v.select(F.pmod(hashed, F.lit(segments)).alias("segment"),
