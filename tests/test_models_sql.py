@@ -6,7 +6,7 @@ import pytest
 
 import vetted.plans as plans_pkg
 from vetted.plans import (
-    accounts, customer_state, exports, facts, gateway, history, installs, medallion, operations, orderbook, profiling, quality,
+    accounts, activity, customer_state, exports, facts, gateway, history, installs, medallion, operations, orderbook, profiling, quality,
     review, revisions, rules, sales, scoring, seeds, subscriptions, warehouse,
 )
 from tests.conftest import data_dir
@@ -15,7 +15,7 @@ from tests.sqlcheck import assert_same
 SQL_DIR = Path(plans_pkg.__file__).parent
 MODULES = [sales, quality, subscriptions, installs, operations, accounts, profiling,
            scoring, facts, history, review, rules, seeds, warehouse, gateway,
-           orderbook, exports, medallion, customer_state, revisions]
+           orderbook, exports, medallion, customer_state, revisions, activity]
 
 
 def _cases():

@@ -14,7 +14,7 @@ from vetted.operators.model_graph import Join, Model, ModelGraph
 from vetted.operators.semantic import measure_count, measure_count_distinct, measure_sum
 from vetted.operators.subtotals import all_subtotals
 from vetted.operators.version_history import VersionHistory
-from vetted.plans import revisions, sales
+from vetted.plans import activity, revisions, sales
 from vetted.session import new_workspace
 
 
@@ -151,3 +151,32 @@ def test_unused_models_are_not_read(spark):
     assert "raw_orders" in plan and "raw_customers" not in plan and "raw_products" not in plan
     plan = _plan(revisions.revenue_restatement_report(spark, base))
     assert plan.count("(1) Scan parquet") == 1 and "(2) Scan parquet" not in plan
+
+
+def _check_windows(found: list, rows: list[tuple]) -> None:
+    """Every window against a plain count over ``rows`` of (day, customer, amount)."""
+    first, last = min(r[0] for r in rows), max(r[0] for r in rows)
+    assert sorted(r["day"] for r in found) == [first + dt.timedelta(d) for d in range((last - first).days + 1)]
+    for r in found:
+        inside = {n: [x for x in rows if 0 <= (r["day"] - x[0]).days < n] for n in (7, 28)}
+        assert r["rows_28d"] == len(inside[28])
+        for n, estimate in ((7, r["buyers_7d"]), (28, r["buyers_28d"])):
+            exact = len({x[1] for x in inside[n]} - {None})
+            assert abs(estimate - exact) <= max(1, 0.08 * exact)
+        amounts = sorted(x[2] for x in inside[28] if x[2] is not None)
+        if not amounts:
+            assert r["median_amount_28d"] is None
+            continue
+        places = [i for i, a in enumerate(amounts) if a == r["median_amount_28d"]]
+        assert min(abs(i - (len(amounts) - 1) / 2) for i in places) <= max(1, 0.02 * len(amounts))
+
+
+def test_windows_come_from_stored_summaries(spark, odd, tmp_path):
+    whole = spark.read.parquet(f"{odd}/raw_orders.parquet")
+    rows = [(r[0].date(), r[1], r[2]) for r in whole.select("order_ts", "customer_id", "amount").collect()]
+    root = new_workspace(spark, "windows")
+    early = str(tmp_path)
+    whole.where("loaded_at < timestamp_ntz'2026-01-10 12:00:00'").write.parquet(f"{early}/raw_orders.parquet")
+    activity.trailing_buyer_activity(spark, early, root).collect()
+    # The rest of the last load day and all later ones come in; late rows change earlier windows.
+    _check_windows(activity.trailing_buyer_activity(spark, odd, root).collect(), rows)

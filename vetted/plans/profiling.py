@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetted.functions.columns import day_of
+from vetted.functions.columns import day_of, decimal_ratio
 from vetted.operators import profiling as P
+from vetted.operators.grain import smallest_keys
 from vetted.plans.common import raw
 from vetted.sources.tables import RAW_TABLES
 
@@ -83,3 +84,13 @@ def approx_daily_buyers(spark: SparkSession, base: str, rsd: float = 0.01) -> Da
     return o.groupBy(day_of("order_ts").alias("day")).agg(
         F.approx_count_distinct("customer_id", rsd).alias("buyers"),
         F.count(F.lit(1)).alias("rows"))
+
+
+def grain_search(spark: SparkSession, base: str, share: str = "0.99") -> DataFrame:
+    """Every smallest set of columns that identifies the rows of each raw table.
+
+    Raw tables repeat some keys, so distinct combinations of ``share`` of the rows suffice.
+    """
+    found = smallest_keys({t: raw(spark, base, t) for t in INFERENCE_TABLES}, share)
+    return found.select("table_name", "key_columns", decimal_ratio(F.col("distinct_rows"), F.col("rows"))
+                        .alias("distinct_share"), "null_rows")
