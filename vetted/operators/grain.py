@@ -98,7 +98,9 @@ def _count(cells: DataFrame, searches: dict[str, _Search],
         .mapInArrow(_combined(places), "t string, i int, h bigint, g bigint, gaps bigint") \
         .groupBy("t", "i", "h", "g").agg(F.sum("gaps").alias("gaps")) \
         .groupBy("t", "i").agg(F.count(F.lit(1)).alias("n"), F.sum("gaps").alias("gaps")).collect()
-    return {(r["t"], asked[r["t"]][r["i"]]): (r["n"], r["gaps"]) for r in found}
+    # A sample may hold no row of a small table.
+    none = {(name, s): (0, 0) for name in places for s in asked[name]}
+    return none | {(r["t"], asked[r["t"]][r["i"]]): (r["n"], r["gaps"]) for r in found}
 
 
 def _settle(cells: DataFrame, searches: dict[str, _Search], whole: bool) -> None:
