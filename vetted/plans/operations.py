@@ -52,3 +52,32 @@ def interval_readiness(spark: SparkSession, base: str, start: str = "2025-01-01"
               .groupBy(day_of("order_ts").alias("day"))
               .agg(F.count(F.lit(1)).alias("rows_loaded")))
     return signal_ready(counts, day_grid(spark, start, end), as_of, min_rows)
+
+
+#: Models built from orders, by the start of their name behind the layer.
+ORDER_MODELS = ("daily_sales", "orders_enriched", "order_facts", "tier_revenue")
+
+
+def stale_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """Daily intervals of order models whose orders arrived after the last successful build.
+
+    An order row learns how many of its day's builds it came too late for.  Rows are then
+    counted per day and that number, so no row is repeated for every model.
+    """
+    runs = raw(spark, base, "model_runs").where(
+        (F.lower(F.trim("status")) == "success") & F.col("model_name").rlike(rf"^[^.]*\.({'|'.join(ORDER_MODELS)})"))
+    built = runs.groupBy("model_name", F.col("interval_start").alias("day")).agg(
+        F.max(F.coalesce("started_at", "scheduled_at")).alias("built_at"))
+    builds = built.groupBy("day").agg(F.sort_array(F.collect_set("built_at")).alias("builds"))
+    late = raw(spark, base, "raw_orders").withColumn("day", F.to_date("order_ts")).join(builds, "day") \
+        .withColumn("missed", F.size(F.filter("builds", lambda b: b < F.col("loaded_at")))) \
+        .where("missed > 0").drop("builds").distinct()
+    per_order = late.groupBy("day", "order_id", "missed").agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("last")) \
+        .withColumn("most", F.expr("max(missed) over (partition by day, order_id)"))
+    counts = per_order.groupBy("day", "missed").agg(
+        F.sum("n").alias("n"), F.count_if(F.col("missed") == F.col("most")).alias("orders"), F.max("last").alias("last"))
+    # A row that missed the first k builds of its day is late for each of those k.
+    return built.join(builds, "day").join(counts, "day") \
+        .where(F.array_position("builds", F.col("built_at")) <= F.col("missed")) \
+        .groupBy("model_name", F.col("day").alias("interval_start"), "built_at") \
+        .agg(F.sum("n").alias("late_rows"), F.sum("orders").alias("late_orders"), F.max("last").alias("last_arrival"))

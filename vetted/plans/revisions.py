@@ -70,3 +70,22 @@ def revenue_restatement_report(spark: SparkSession, base: str) -> DataFrame:
         (current - reported).cast(MONEY).alias("restated"),
         F.count_if(F.col("now").isNotNull() & F.col("closed").isNull()).alias("late_orders"),
         F.count_if(revised).alias("revised_orders"))
+
+
+def order_snapshot_changes(spark: SparkSession, base: str, before: str = "2026-06-01", after: str = "2026-07-01") -> DataFrame:
+    """Orders that are new or changed between the snapshots at two moments.
+
+    Both snapshots of an order come out of one aggregate over its rows, so the table is read
+    once and the snapshots are neither stored nor joined.
+    """
+    arrived = raw(spark, base, "raw_orders").where(F.col("loaded_at") < F.lit(after).cast("timestamp_ntz"))
+    columns = arrived.columns
+    version = ranked_row(arrived, ORDER_VERSION_ORDER, columns)
+    known = F.col("loaded_at") < F.lit(before).cast("timestamp_ntz")
+    both = arrived.groupBy("order_id").agg(F.min(version).alias("new"), F.min(F.when(known, version)).alias("old")) \
+        .select("new.row", F.col("old.row").alias("old"))
+    differing = F.concat_ws(",", *[F.when(~F.col(f"row.{c}").eqNullSafe(F.col(f"old.{c}")), c) for c in columns])
+    is_new = F.col("old").isNull()
+    return both.select(F.when(is_new, "new").otherwise("changed").alias("change"),
+                       F.when(~is_new, differing).alias("changed_columns"), "row.*") \
+        .where("change = 'new' or changed_columns <> ''")
