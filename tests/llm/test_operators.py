@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ import corpus_pipeline
 from vetted.llm.chat import conversation_digests, format_conversations, read_learned, read_turns
 from vetted.llm.licenses import scan_licences
 from vetted.llm.near_duplicates import near_duplicate_classes
-from vetted.llm.packing import pack_documents
+from vetted.llm.packing import byte_bpe, pack_documents, token_bytes
 from vetted.llm.quality_model import fit_additive_model, quality_score, text_features
 from vetted.llm.quality_rules import quality_ledger, rule_ablation
 from vetted.llm.shards import balanced_shards
@@ -51,12 +52,23 @@ def test_near_duplicates_on_one_template(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i // 2 * 2 for i in range(300)}
 
 
+def test_control_strings_get_their_own_id():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    control = "<|endoftext|>"
+    texts = [control, f"a{control}b c", f"a {control} b", f"a  {control}\n b", f"{control * 2} ", "<|endof text|>", ""]
+    found = token_bytes(byte_bpe(path), pa.array(texts))
+    tokenizer = Tokenizer.from_file(path)
+    assert [np.frombuffer(f, "<u4").tolist() for f in found] == [
+        tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_packing_is_a_round_trip(docs):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     rows = pack_documents(docs.dropDuplicates(["doc_id"]), path, size=64).orderBy("doc_id", "start").collect()
     ids, windows = defaultdict(list), defaultdict(list)
     for r in rows:
@@ -137,9 +149,10 @@ def test_chat_round_trip_and_branches(spark):
                                         read_learned(F.col("formatted"), F.col("loss")).alias("l")).collect()
     assert [tuple(t) for t in r[0].t] == [("user", odd), ("assistant", odd)] and r[0].l == odd and len(r) == 1
     assert format_conversations(df, branches=5).count() == 2
-    plain = spark.createDataFrame([(7, None, None, None), (7, 0, "user", "a")],
+    plain = spark.createDataFrame([(7, None, None, None), (7, 0, "user", "a"),
+                                   (None, 1, "user", "b"), (None, 2, "assistant", "c"), (None, 3, "user", "d")],
                                   "conv_id bigint, turn bigint, role string, text string")
-    assert conversation_digests(plain).head().n_turns == 2
+    assert {r.conv_id: r.n_turns for r in conversation_digests(plain).collect()} == {7: 2, None: 3}
 
 
 def test_vector_search_against_brute_force(spark):

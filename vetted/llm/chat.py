@@ -42,13 +42,14 @@ def format_conversations(messages: DataFrame, branches: int = 1, learn: str = "a
     """``conv_id, branch, formatted, loss``: the best ``branches`` paths of every tree.
 
     ``messages`` needs ``conv_id, node, parent, role, text, score``; null roles and
-    texts count as empty.  ``loss`` lists the stretches (start, length, in code
+    texts count as empty, and rows with a null ``conv_id`` form one conversation.  ``loss`` lists the stretches (start, length, in code
     points) of ``formatted`` to learn from: the texts of role ``learn``.  Equal
     scores go to the smaller leaf.  A conversation becomes one row, so it must fit
     one task's memory.
     """
     messages = messages.select(
-        "conv_id", F.col("node").cast("bigint").alias("node"), F.col("parent").cast("bigint").alias("parent"),
+        # A struct equals another one with the same null inside, so joins keep null ids.
+        F.struct("conv_id").alias("conv_id"), F.col("node").cast("bigint").alias("node"), F.col("parent").cast("bigint").alias("parent"),
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce("score", F.lit(0.0)).alias("score")).checkpoint()
     reach = messages.select("conv_id", "node", F.col("parent").alias("up"), F.array("node").alias("path"),
@@ -81,7 +82,7 @@ def format_conversations(messages: DataFrame, branches: int = 1, learn: str = "a
                         F.when(t["learn"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
     empty = F.from_json(F.lit('{"at": 0, "spans": []}'), kind)
-    return turns.select("conv_id", "branch", F.array_join(written, "").alias("formatted"),
+    return turns.select("conv_id.conv_id", "branch", F.array_join(written, "").alias("formatted"),
                         F.aggregate("turns", empty, lambda s, t: add(s, t).cast(kind))["spans"].alias("loss"))
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -35,20 +36,20 @@ def byte_bpe(path: str):
     """A tokenizer file's byte-level BPE as a ``tiktoken`` encoding, which is several times faster.
 
     Its tokens are numbered in the order of their merges, so a token's number is
-    its rank.  The file's control strings count as ordinary text.
+    its rank.  A control string of the file becomes its own id wherever a text holds it.
     """
     import tiktoken
 
     with open(path, encoding="utf-8") as f:
         tokenizer = json.load(f)
-    control = {t["content"] for t in tokenizer["added_tokens"]}
+    control = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
     # Such files write a byte as a printable character: itself, or one counted from 256 on.
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte = {chr(b): b for b in plain}
     byte |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))}
     ranks = {bytes(map(byte.__getitem__, token)): i
              for token, i in tokenizer["model"]["vocab"].items() if token not in control}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=control)
 
 
 def token_bytes(encoding, texts: pa.Array) -> list[bytes]:
@@ -65,7 +66,7 @@ def token_bytes(encoding, texts: pa.Array) -> list[bytes]:
     first = code[ends[:-1]]  # stands at the start of its text, without a space
     heads, code = np.unique(first, return_inverse=True)[0], code.copy()
     code[ends[:-1]] = len(words) + np.searchsorted(heads, first)
-    encode = encoding.encode_ordinary
+    encode = partial(encoding.encode, allowed_special="all", disallowed_special=())
     ids = [encode(" " + w) for w in words] + [encode(words[h]) for h in heads.tolist()]
     lengths = np.fromiter(map(len, ids), np.int64, len(ids))
     flat = np.fromiter(chain.from_iterable(ids), "<u4", int(lengths.sum()))
