@@ -66,7 +66,9 @@ def token_bytes(encoding, texts: pa.Array) -> list[bytes]:
     first = code[ends[:-1]]  # stands at the start of its text, without a space
     heads, code = np.unique(first, return_inverse=True)[0], code.copy()
     code[ends[:-1]] = len(words) + np.searchsorted(heads, first)
-    encode = partial(encoding.encode, allowed_special="all", disallowed_special=())
+    encode = encoding.encode_ordinary
+    if any(pc.any(pc.match_substring(texts, control)).as_py() for control in encoding.special_tokens_set):
+        encode = partial(encoding.encode, allowed_special="all", disallowed_special=())
     ids = [encode(" " + w) for w in words] + [encode(words[h]) for h in heads.tolist()]
     lengths = np.fromiter(map(len, ids), np.int64, len(ids))
     flat = np.fromiter(chain.from_iterable(ids), "<u4", int(lengths.sum()))
