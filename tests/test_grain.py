@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from vetted.operators import grain
 from vetted.operators.grain import smallest_keys, smallest_outside
 from vetted.plans.common import raw
 
@@ -57,3 +58,30 @@ def test_sets_outside_known_ones():
     known = [frozenset("ab"), frozenset("bc"), frozenset("d")]
     found = smallest_outside("abcd", known)
     assert found == {frozenset("ac"), frozenset("ad"), frozenset("bd"), frozenset("cd")}
+
+
+def test_slices_guide_and_counts_decide(spark):
+    """Slices far too small to judge a set still lead to the exact keys."""
+    rng = random.Random(5)
+    rows = [(i // 2, rng.randrange(40), rng.choice([None, i]), rng.randrange(900)) for i in range(3000)]
+    rows += rows[:200]
+    df = spark.createDataFrame(rows, "a int, b int, c int, d int")
+    for share in ("1", "0.97"):
+        found = {r["key_columns"]: (r["distinct_rows"], r["null_rows"])
+                 for r in smallest_keys({"t": df}, share, slice_rows=60).collect()}
+        assert found == tried_out(df.columns, rows, float(share))
+
+
+def test_few_sets_are_counted_over_all_rows(spark, monkeypatch):
+    """Counting a set moves all rows, so only the keys and the widest other sets are counted."""
+    counted = []
+    count = grain._count
+
+    def noted(tables, searches, asked, whole):
+        counted.extend(asked if whole else [])
+        count(tables, searches, asked, whole)
+
+    monkeypatch.setattr(grain, "_count", noted)
+    df = spark.range(40000).select("id", *[F.expr(f"hash(id, {i}) % 3").alias(f"c{i}") for i in range(7)])
+    assert [r["key_columns"] for r in smallest_keys({"t": df}, "0.99", slice_rows=2000).collect()] == ["id"]
+    assert len(counted) == 2
