@@ -107,6 +107,36 @@ def test_daily_sales_stream_matches_batch(spark, odd, tmp_path):
     assert _same(out, sales.daily_sales_model(spark, odd))
 
 
+def test_daily_sales_stream_stores_each_version_once(spark, odd, tmp_path):
+    """A batch's cost follows its own rows: earlier versions are not written again."""
+    raw = spark.read.parquet(f"{odd}/raw_orders.parquet")
+    src = _land(spark, raw.withColumn("_m", F.date_format("loaded_at", "yyyy-MM")), str(tmp_path / "src"), "_m")
+    stream_orders.daily_sales_stream(spark, src, odd, str(tmp_path / "s"), max_files_per_trigger=4)
+    assert spark.read.parquet(f"{tmp_path}/s/orders/*").count() <= raw.count()
+
+
+def test_daily_sales_follow_orders_that_move(spark, tmp_path):
+    """Groups shrink, vanish and lose their last amount as later versions arrive."""
+    at = "timestamp_ntz'2025-01-0{} 00:00:00'"
+
+    def version(order: int, customer: int, day: int, amount: str, batch: int) -> str:
+        return (f"SELECT {order}L order_id, {customer}L customer_id, 1L product_id, date'2025-01-0{day}' order_date, "
+                f"{at.format(day)} order_ts, 'placed' status, 'online' channel, 'EUR' currency, 1 quantity, "
+                f"CAST({amount} AS decimal(18,2)) amount, '' notes, {at.format(batch)} updated_at, {at.format(batch)} loaded_at")
+
+    batches = [[version(1, 1, 1, "5", 1), version(2, 1, 1, "7", 1), version(3, 2, 2, "9", 1)],
+               [version(1, 1, 1, "NULL", 2), version(2, 1, 3, "8", 2)],
+               [version(3, 1, 3, "9", 3), version(2, 1, 1, "1", 1)]]
+    for i, rows in enumerate(batches):
+        spark.sql(" UNION ALL ".join(rows)).coalesce(1).write.parquet(f"{tmp_path}/src/f{i}")
+    spark.sql("SELECT id customer_id, 'Gold' customer_tier, if(id = 1, 'north', 'south') region, true is_active, '' customer_name, "
+              "'' email, '' country, date'2025-01-01' signup_date, timestamp_ntz'2025-01-01 00:00:00' updated_at "
+              "FROM range(1, 3)").write.parquet(f"{tmp_path}/raw_customers.parquet")
+    out = stream_orders.daily_sales_stream(spark, f"{tmp_path}/src/*", str(tmp_path), str(tmp_path / "s"))
+    assert sorted((r[0].day, r[1], r[2], r[3] and int(r[3]), r[4]) for r in out.collect()) == [
+        (1, "gold", "north", None, 1), (3, "gold", "north", 17, 2)]
+
+
 def test_customer_history_stream_matches_batch(spark, odd, tmp_path):
     from vetted.operators.history import scd2_by_time
     from vetted.plans.history import BY_TIME_COLUMNS
