@@ -3,7 +3,10 @@ import tempfile
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from vetted.session import build_session
+from vetted.sources.tables import RAW_TABLES, schema_of, table_path
 
 
 def data_dir() -> str:
@@ -11,6 +14,12 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def write_raw(spark, base: str, name: str, rows: int, **columns: str) -> None:
+    """Write a raw table built from SQL expressions over ``id``; other columns are null."""
+    spark.range(rows).select(*[F.expr(columns.get(f.name, "NULL")).cast(f.dataType).alias(f.name)
+                               for f in schema_of(RAW_TABLES[name])]).write.parquet(table_path(base, name))
+
+
 @pytest.fixture(scope="session")
 def spark():
     extra = {}

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import data_dir
+from tests.conftest import data_dir, write_raw
 from vetted.operators import audits as A
 from vetted.operators.publish import publish_audited
 from vetted.plans import facts, quality, sales, seeds, subscriptions
@@ -107,12 +107,18 @@ def test_daily_sales_stream_matches_batch(spark, odd, tmp_path):
     assert _same(out, sales.daily_sales_model(spark, odd))
 
 
-def test_daily_sales_stream_stores_each_version_once(spark, odd, tmp_path):
+def test_daily_sales_stream_stores_each_version_once(spark, tmp_path):
     """A batch's cost follows its own rows: earlier versions are not written again."""
-    raw = spark.read.parquet(f"{odd}/raw_orders.parquet")
-    src = _land(spark, raw.withColumn("_m", F.date_format("loaded_at", "yyyy-MM")), str(tmp_path / "src"), "_m")
-    stream_orders.daily_sales_stream(spark, src, odd, str(tmp_path / "s"), max_files_per_trigger=4)
-    assert spark.read.parquet(f"{tmp_path}/s/orders/*").count() <= raw.count()
+    base, day = str(tmp_path), "timestamp_ntz'2025-01-01 00:00:00' + make_dt_interval(id div 100)"
+    write_raw(spark, base, "raw_orders", 600, order_id="id % 500", customer_id="id % 7", amount="id", order_ts=day,
+              updated_at=day, loaded_at=day)
+    write_raw(spark, base, "raw_customers", 7, customer_id="id", customer_tier="'gold'", region="'north'")
+    src = _land(spark, spark.read.parquet(f"{base}/raw_orders.parquet"), f"{base}/src", "loaded_at")
+    out = stream_orders.daily_sales_stream(spark, src, base, f"{base}/s")
+    assert spark.read.parquet(f"{base}/s/orders/*").count() == 600
+    assert _same(out, sales.daily_sales_frame(sales.enrich_orders(
+        sales.orders(spark, base), sales.customer_attributes(spark, base),
+        spark.createDataFrame([], "product_id bigint, category string"))))
 
 
 def test_daily_sales_follow_orders_that_move(spark, tmp_path):
@@ -137,6 +143,20 @@ def test_daily_sales_follow_orders_that_move(spark, tmp_path):
         (1, "gold", "north", None, 1), (3, "gold", "north", 17, 2)]
 
 
+def test_tasks_of_the_aggregates_follow_the_orders(spark, tmp_path, monkeypatch):
+    """A task holds a bounded share of the orders, however many there are."""
+    base, at, seen, totals = str(tmp_path), "timestamp_ntz'2025-01-01 00:00:00'", [], sales.all_subtotals
+    write_raw(spark, base, "raw_orders", 1000, order_id="id", customer_id="id % 90", product_id="id % 5", amount="id",
+              order_ts=at, updated_at=at, loaded_at=at)
+    write_raw(spark, base, "raw_customers", 80, customer_id="id", region="'north'")
+    write_raw(spark, base, "raw_products", 4, product_id="id", category="id")
+    monkeypatch.setattr(sales, "TASK_ORDERS", 50, raising=False)
+    monkeypatch.setattr(sales, "all_subtotals", lambda rows, *args: seen.append(rows.rdd.getNumPartitions()) or totals(rows, *args))
+    total = sales.sales_aggregates(spark, base, f"{base}/out").where("grouped_by = ''").collect()
+    assert seen == [21]
+    assert [(int(r["revenue"]), r["orders"], r["buyers"]) for r in total] == [(499500, 1000, 90)]
+
+
 def test_customer_history_stream_matches_batch(spark, odd, tmp_path):
     from vetted.operators.history import scd2_by_time
     from vetted.plans.history import BY_TIME_COLUMNS
