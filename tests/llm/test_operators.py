@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from vetted.llm import near_duplicates
 from vetted.llm.chat import conversation_digests, format_conversations, read_learned, read_turns
 from vetted.llm.licenses import scan_licences
 from vetted.llm.near_duplicates import near_duplicate_classes
@@ -52,6 +53,17 @@ def test_near_duplicates_on_one_template(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i // 2 * 2 for i in range(300)}
 
 
+def test_a_large_group_is_joined_by_few_links(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_BLOCK", 5000)  # the group takes several blocks
+    # Texts of equal parity share 92 shingles of 96; there are 9900 pairs of them.
+    rows = [(i, [*(1000 * (i % 2) + k for k in range(96)), *(10_000 + 4 * i + k for k in range(4))]) for i in range(200)]
+    texts = spark.createDataFrame(rows, "doc_id bigint, codes array<bigint>")
+    members = texts.select(F.lit(1).alias("key"), F.col("doc_id").alias("node"), F.col("doc_id").alias("node_class"))
+    links = near_duplicates.links_across_classes(members, texts, 0.8)
+    found = near_duplicates.connected_components(links)
+    assert {tuple(r) for r in found.collect()} == {(i, i % 2) for i in range(200)} and links.count() < 2000
+
+
 def test_control_strings_get_their_own_id():
     from tokenizers import Tokenizer
 
