@@ -1,8 +1,10 @@
 """The corpus operators on small built rows: nulls, empty texts, ties, repeats, clashing columns."""
 
 import os
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from vetted.llm import near_duplicates
+from vetted.llm import near_duplicates, packing
 from vetted.llm.chat import conversation_digests, format_conversations, read_learned, read_turns
 from vetted.llm.licenses import scan_licences
 from vetted.llm.near_duplicates import near_duplicate_classes
@@ -64,6 +66,35 @@ def test_a_large_group_is_joined_by_few_links(spark, monkeypatch):
     assert {tuple(r) for r in found.collect()} == {(i, i % 2) for i in range(200)} and links.count() < 2000
 
 
+def test_short_texts_are_compared_in_small_blocks(spark, monkeypatch):
+    compare = near_duplicates.classes_that_meet
+
+    def bounded(block, similarity):
+        assert len(block) <= 250
+        return compare(block, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_BLOCK", 5000)
+    monkeypatch.setattr(near_duplicates, "classes_that_meet", bounded)
+    # Texts of ten words; those of equal parity are the same.
+    rows = [(i, [100 * (i % 2) + k for k in range(10)]) for i in range(600)]
+    texts = spark.createDataFrame(rows, "doc_id bigint, codes array<bigint>")
+    members = texts.select(F.lit(1).alias("key"), F.col("doc_id").alias("node"), F.col("doc_id").alias("node_class"))
+    found = near_duplicates.connected_components(near_duplicates.links_across_classes(members, texts, 0.8))
+    assert {tuple(r) for r in found.collect()} == {(i, i % 2) for i in range(600)}
+
+
+def test_packing_holds_little_of_a_large_batch(monkeypatch, words):
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = " ".join(words)
+    batch = pa.record_batch({"doc_id": range(1000), "text": [text] * 1000})
+    tracemalloc.start()
+    pieces = sum(len(rows) for rows in packing._packed([batch], path, 1024, 0, 4096))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pieces >= 1000 and most < 7 * len(text) * 1000
+
+
 def test_control_strings_get_their_own_id():
     from tokenizers import Tokenizer
 
